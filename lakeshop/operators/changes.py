@@ -16,8 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from ..functions.columns import base64_decimal, instant_to_utc_ntz, utc_text_to_ntz
-from ..tables import MONEY, TS, Table, TOPIC_TABLES, union_image_schema
+from ..functions.columns import base64_decimal, instant_utc_date, utc_text_to_ntz
+from ..tables import MONEY, STREAMED_TABLES, TS, Table, TOPIC_TABLES, union_image_schema
 
 RAW_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -149,19 +149,16 @@ def decoded_view(decoded: DataFrame) -> DataFrame:
                           "entity_key", "wrapped", "status", "broker_time")
 
 
-def rejects(decoded: DataFrame) -> DataFrame:
+def rejects(decoded: DataFrame, with_ingest_date: bool = False) -> DataFrame:
     """Messages of the warehouse tables that cannot be applied, with the reason.
     Tombstones are ignored and topics of other tables are skipped."""
-    from ..tables import STREAMED_TABLES
     bad = decoded.where(F.col("source_table").isin(*STREAMED_TABLES.keys())
                         & ~F.col("status").isin("ok", "tombstone"))
-    return bad.select("topic", "partition", "offset", "raw_value", F.col("status").alias("reason"))
+    extra = [ingest_date().alias("ingest_date")] if with_ingest_date else []
+    return bad.select("topic", "partition", "offset", "raw_value", F.col("status").alias("reason"),
+                      *extra)
 
 
 def ingest_date(col: str = "broker_time") -> Column:
-    from ..functions.columns import instant_utc_date
+    """UTC date on which the broker stored the message."""
     return instant_utc_date(col)
-
-
-def broker_time_utc(col: str = "broker_time") -> Column:
-    return instant_to_utc_ntz(col)

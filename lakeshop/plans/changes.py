@@ -83,12 +83,10 @@ def deduplicate_change_events(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.max_by(F.struct("op", "ts_ms", "partition", "offset", "wrapped", "raw_value"),
                           order).alias("e"))
             .select("source_table", "entity_key", "e.*"))
-    side = F.when(F.col("op") == "d", F.lit("before")).otherwise(F.lit("after"))
     wrapped_img = F.when(F.col("op") == "d", F.get_json_object("raw_value", "$.payload.before")) \
         .otherwise(F.get_json_object("raw_value", "$.payload.after"))
     bare_img = F.when(F.col("op") == "d", F.get_json_object("raw_value", "$.before")) \
         .otherwise(F.get_json_object("raw_value", "$.after"))
-    del side
     return last.select("source_table", "entity_key", "op", "ts_ms", "partition", "offset",
                        F.when(F.col("wrapped"), wrapped_img).otherwise(bare_img).alias("image_json"))
 
