@@ -60,24 +60,43 @@ def _key_of(tables: list[Table], image: str) -> Column:
     return expr
 
 
-def decode(raw: DataFrame, tables: list[Table] | None = None) -> DataFrame:
+def key_image_schema(tables: list[Table]) -> T.StructType:
+    """An image schema holding only the tables' key fields: enough to validate
+    and route messages, and narrow enough to keep the parse in generated code."""
+    seen: dict[str, T.StructField] = {}
+    for t in tables:
+        c = t.columns[0]
+        seen[c.source] = T.StructField(c.source, c.json_type, True)
+    return T.StructType(list(seen.values()))
+
+
+def decode(raw: DataFrame, tables: list[Table] | None = None, keys_only: bool = False) -> DataFrame:
     """Parse every message; keep the message id and add typed envelope fields.
 
     Output columns: topic, partition, offset, source_table, op, ts_ms,
     entity_key, before_key, after_key, wrapped, status, broker_time, before,
     after (images with source field names and JSON types), raw_value.
+    With ``keys_only`` the images hold only the key fields, which is all that
+    routing, validation and counting need.
 
     ``status`` is ``ok``, ``tombstone`` (NULL value), ``malformed`` (does not
     parse), ``null_key`` (the image has no key), ``key_change`` (an update
     whose keys differ) or ``bad_op``.  Messages are not deduplicated here.
     """
     tables = tables or list(TOPIC_TABLES.values())
-    image = union_image_schema(tables) if len(tables) > 1 else tables[0].image_schema()
+    if keys_only:
+        image = key_image_schema(tables)
+    else:
+        image = union_image_schema(tables) if len(tables) > 1 else tables[0].image_schema()
     text = F.col("value").cast("string")
     j = F.from_json(text, envelope_schema(image), {"columnNameOfCorruptRecord": _CORRUPT})
+    # The parse sits in a one-row generator: filters on fields derived from it
+    # (such as status = 'ok') cannot be pushed below a generator, so each value
+    # is parsed once instead of once per field the filter reads.
     parsed = raw.select(
         "topic", "partition", "offset", "value", "timestamp",
-        source_table("topic").alias("source_table"), text.alias("raw_value"), j.alias("j"))
+        source_table("topic").alias("source_table"), text.alias("raw_value"),
+        F.explode(F.array(j)).alias("j"))
     wrapped = F.col("j.payload").isNotNull()
     env = F.when(wrapped, F.col("j.payload")).otherwise(
         F.struct(F.col("j.before").alias("before"), F.col("j.after").alias("after"),
@@ -94,8 +113,11 @@ def decode(raw: DataFrame, tables: list[Table] | None = None) -> DataFrame:
          .withColumn("after_key", _key_of(tables, "after"))
     key = F.when(F.col("op") == "d", F.col("before_key")).otherwise(
         F.coalesce("after_key", "before_key"))
-    malformed = F.col("corrupt").isNotNull() | (F.col("op").isNull() & F.col("ts_ms").isNull()
-                                                & F.col("before").isNull() & F.col("after").isNull())
+    # Malformed: nothing of the envelope could be read (not JSON, cut off, or
+    # not an object).  A field of the wrong type reads as NULL instead, so the
+    # verdict does not depend on how many image fields the schema declares.
+    malformed = (F.col("op").isNull() & F.col("ts_ms").isNull()
+                 & F.col("before").isNull() & F.col("after").isNull())
     status = (F.when(F.col("value").isNull(), "tombstone")
               .when(malformed, "malformed")
               .when(F.col("entity_key").isNull(), "null_key")

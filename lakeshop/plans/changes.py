@@ -19,7 +19,7 @@ from ..operators.changes import (MESSAGE_ID, decode, decoded_view, for_table, in
                                  rejects, table_events, valid)
 from ..operators.scd import DIMENSIONS, dimension_events, history_rows
 from ..sources.change_events import read_changes
-from ..sources.snapshot import conform, read_table
+from ..sources.snapshot import conform, read_table, spread
 from ..tables import PRODUCTS, SHOP_ORDERS, STREAMED_TABLES, Table, table
 
 
@@ -37,10 +37,12 @@ def distinct_messages(decoded: DataFrame) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str, t: Table | None = None) -> DataFrame:
+    """Decoded messages: one table's with full images, or every table's with
+    key-only images (enough for routing, validation and counts)."""
     raw = raw_changes(spark, folder)
     if t is not None:
-        return decode(for_table(raw, t), [t])
-    return decode(raw)
+        return decode(spread(for_table(raw, t)), [t])
+    return decode(spread(raw), keys_only=True)
 
 
 def decoded_change_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,3 +46,17 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work.
+
+    A large file written as one row group scans as one task; when a scan
+    yields fewer partitions than the cluster has cores, rows are spread
+    round-robin.  A scan of many files already has enough partitions and is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -23,6 +23,7 @@ from ..operators import apply as M
 from ..operators.changes import (decode, decoded_view, for_table, rejects, table_events)
 from ..operators.scd import Dimension, dimension_events, history_rows
 from ..tables import STREAMED_TABLES, Table
+from ..sources.snapshot import spread
 from .sinks import VersionedState, append_once, read_log
 
 DRAIN = {"availableNow": True}
@@ -74,7 +75,7 @@ def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: Stream
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        decoded = decode(batch, [t]).persist()
+        decoded = decode(spread(batch), [t]).persist()
         try:
             if keep_rejects:
                 append_once(rejects(decoded, with_ingest_date=True), paths.rejects,
@@ -109,7 +110,7 @@ def start_scd4(spark: SparkSession, stream: DataFrame, dim: Dimension, paths: St
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        decoded = decode(batch, [dim.table]).persist()
+        decoded = decode(spread(batch), [dim.table]).persist()
         try:
             hist = history_rows(decoded, dim).withColumn("change_date", F.to_date("change_time"))
             append_once(hist, paths.history, ["partition", "offset"], "change_date", batch_id)
@@ -159,7 +160,7 @@ def start_decoder(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        decoded = decode(batch).persist()
+        decoded = decode(spread(batch), keys_only=True).persist()
         try:
             view = decoded_view(decoded).withColumn("ingest_date", instant_utc_date("broker_time"))
             append_once(view, paths.log, ["topic", "partition", "offset"], "ingest_date", batch_id)
