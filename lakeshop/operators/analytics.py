@@ -170,12 +170,18 @@ def _seller_month_sums(sales: DataFrame) -> DataFrame:
                .agg(F.count_distinct("order_id").alias("orders"),
                     F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")))
     x = F.months_between(F.col("month"), first).cast("long")
+    dated = F.col("month").isNotNull()
+    # Lines without an order date belong to no calendar month: the seller is
+    # kept, but they add nothing to the monthly sums.
+    zero = F.lit(0)
     return (monthly.withColumn("x", x)
             .groupBy("seller_id")
-            .agg(F.sum(F.col("x") * F.col("orders")).alias("sxy"),
-                 F.sum("orders").alias("sy"),
-                 F.sum(F.col("revenue").cast("double")).alias("rev_sum"),
-                 F.sum(F.col("revenue").cast("double") ** 2).alias("rev_sq"))
+            .agg(F.coalesce(F.sum(F.when(dated, F.col("x") * F.col("orders"))), zero).alias("sxy"),
+                 F.coalesce(F.sum(F.when(dated, F.col("orders"))), zero).alias("sy"),
+                 F.coalesce(F.sum(F.when(dated, F.col("revenue").cast("double"))),
+                            F.lit(0.0)).alias("rev_sum"),
+                 F.coalesce(F.sum(F.when(dated, F.col("revenue").cast("double") ** 2)),
+                            F.lit(0.0)).alias("rev_sq"))
             .withColumn("months", n_months))
 
 

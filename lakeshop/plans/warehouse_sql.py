@@ -152,7 +152,7 @@ grid AS (SELECT s.seller_id, cal.month,
                 (SELECT count(*) FROM cal c2 WHERE c2.month < cal.month) AS x,
                 coalesce(sm.orders, 0) AS orders, CAST(coalesce(sm.revenue, 0) AS DOUBLE) AS revenue
          FROM sellers_with_sales s CROSS JOIN cal
-         LEFT JOIN sm ON sm.seller_id = s.seller_id AND sm.month = cal.month),
+         LEFT JOIN sm ON sm.seller_id IS NOT DISTINCT FROM s.seller_id AND sm.month = cal.month),
 trend AS (SELECT seller_id, CAST(count(*) AS INTEGER) AS months,
                  coalesce(regr_slope(orders, x), 0.0) AS slope FROM grid GROUP BY seller_id),
 stab AS (SELECT seller_id, avg(revenue) AS mean_monthly_revenue,

@@ -163,3 +163,11 @@ def fold_phased(start, events, columns):
 def snapshot(folder, name, key):
     rows = pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
     return {r[key]: r for r in rows}
+
+
+def epoch_ms(instant):
+    return int(dt.datetime.fromisoformat(instant.replace("Z", "+00:00")).timestamp() * 1000)
+
+
+def millis(ms):
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)

@@ -37,3 +37,8 @@ def sf0001():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="lakeshop-case-")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(data_root(), "odd")
