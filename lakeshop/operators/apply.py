@@ -17,10 +17,9 @@ Merging states is ``max``/``max_by``/``bool_or``, so the result does not
 depend on how events are batched, ordered or duplicated.  Two readers turn a
 state into rows:
 
-* :func:`read_ordered` replays events in order (the original mirror's
-  semantics): the row exists if the last insert-or-delete was an insert, or
-  if there was none and the key was in the start table; updates of unknown
-  keys are dropped.
+* :func:`read_ordered` replays events in order: the row exists if the last
+  insert-or-delete was an insert, or if there was none and the key was in
+  the start table; updates of unknown keys are dropped.
 * :func:`read_latest` lets the highest sequence win: any non-delete leaves
   its image, so a late update after a delete brings the row back.
 
@@ -113,8 +112,9 @@ def apply_latest(snapshot: DataFrame | None, events: DataFrame, key: str) -> Dat
 
 
 def apply_phased(snapshot: DataFrame, events: DataFrame, key: str) -> DataFrame:
-    """The original mirror's batch semantics: all inserts, then all updates,
-    then all deletes, whatever their times.
+    """Phase-by-phase batch semantics, as a mirror that applies a batch in
+    three statements does: all inserts, then all updates, then all deletes,
+    whatever their times.
 
     Per key the last insert image replaces or inserts the row, then the last
     update image replaces it only if the row exists, then any delete removes
