@@ -4,10 +4,11 @@ import collections
 
 import pytest
 
-from lakeshop.plans import changes
+from lakeshop.plans import changes, changes_sql, streams
 from lakeshop.tables import STREAMED_TABLES
 
 from . import changefold as R
+from .oracle import assert_same
 
 TABLES = sorted(STREAMED_TABLES)
 
@@ -141,3 +142,16 @@ def test_scd4_history(spark, folder, msgs, dim, source, cols):
                         + ("UPDATE" if m["op"] == "u" else "DELETE", R.millis(m["ts_ms"]),
                            m["partition"], m["offset"]))
     assert got == sorted(want, key=repr)
+
+
+SQL_JOBS = sorted(n.lower() for n in dir(changes_sql)
+                  if n.isupper() and not n.startswith("_") and n != "MESSAGES"
+                  and isinstance(getattr(changes_sql, n), str)
+                  and getattr(changes_sql, n).lstrip().startswith(("WITH", "SELECT")))
+
+
+@pytest.mark.parametrize("name", SQL_JOBS)
+def test_matches_reference_sql(spark, folder, name):
+    """Each change-log job against SQL that decodes and applies the log in DuckDB."""
+    job = getattr(streams, name, None) or getattr(changes, name)
+    assert_same(job(spark, folder), folder, getattr(changes_sql, name.upper()))
