@@ -9,6 +9,8 @@ counts come from ``observe`` on the write itself, so a table is read once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ..operators import quality as Q
@@ -43,6 +45,17 @@ def _report(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
 
+def _per_table(fn, names) -> list:
+    """Run one step for every table as concurrent Spark jobs, results in order.
+
+    The tables of a layer are independent, so their jobs share the cluster
+    instead of waiting for each other; each step still isolates failures.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, min(len(names), 16))) as pool:
+        return list(pool.map(fn, names))
+
+
 # Checks.
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,20 +97,23 @@ def bronze_to_silver(spark: SparkSession, folder: str, out: str | None = None,
     """Copy each bronze table to silver unchanged; a table that fails is
     reported as failed with 0 rows and the rest still complete."""
     out = out or new_run_dir(spark, "silver")
-    report = []
-    for n in (names or SNAPSHOT_TABLES):
+
+    def copy(n: str) -> tuple:
         try:
-            written = _write_counted(read_table(spark, folder, n), f"{out}/{n}.parquet")
-            report.append((n, written, "ok"))
+            return (n, _write_counted(read_table(spark, folder, n), f"{out}/{n}.parquet"), "ok")
         except Exception:
-            report.append((n, 0, "failed"))
+            return (n, 0, "failed")
+
+    report = _per_table(copy, names or SNAPSHOT_TABLES)
     return _report(spark, report, "table_name string, rows_written bigint, status string")
 
 
 def extract_to_landing(spark: SparkSession, folder: str, out: str, names=None) -> dict[str, int]:
     """Write each snapshot table in full as quoted landing CSV; returns rows written."""
-    return {n: _write_counted(read_table(spark, folder, n), f"{out}/{n}", fmt="csv")
-            for n in (names or EXTRACT_TABLES)}
+    names = list(names or EXTRACT_TABLES)
+    counts = _per_table(
+        lambda n: _write_counted(read_table(spark, folder, n), f"{out}/{n}", fmt="csv"), names)
+    return dict(zip(names, counts))
 
 
 def snapshot_to_landing_csv(spark: SparkSession, folder: str, out: str | None = None,
@@ -131,24 +147,24 @@ def landing_to_bronze(spark: SparkSession, folder: str, out: str | None = None)
     records = (spark.read.parquet(f"{folder.rstrip('/')}/landing_records.parquet")
                .dropDuplicates(["file_name", "record_no"])
                .withColumn("source_table", source_of(F.col("file_name"))))
+    # The names of the source tables present (a handful) decide which jobs run.
     sources = [r[0] for r in records.select("source_table").distinct().orderBy("source_table").collect()]
-    report = []
-    for src in sources:
+
+    def load(src: str) -> tuple:
         recs = records.where(F.col("source_table") == src)
         t = LANDING_TABLES.get(src)
         if t is None:
-            report.append((src, 0, 0, "failed"))
-            continue
+            return (src, 0, 0, "failed")
         try:
             rows, rejects = parse_records(recs, t)
             rejected = _write_counted(rejects, f"{out}/_rejects/{t.name}")
             if recs.where(F.col("record_no") > 0).isEmpty():
-                report.append((src, 0, rejected, "empty"))
-                continue
-            loaded = _write_counted(rows, f"{out}/{t.name}")
-            report.append((src, loaded, rejected, "ok"))
+                return (src, 0, rejected, "empty")
+            return (src, _write_counted(rows, f"{out}/{t.name}"), rejected, "ok")
         except Exception:
-            report.append((src, 0, 0, "failed"))
+            return (src, 0, 0, "failed")
+
+    report = _per_table(load, sources)
     return _report(spark, report,
                    "source_table string, loaded_rows bigint, rejected_records bigint, status string")
 
@@ -179,14 +195,13 @@ def warehouse_refresh(spark: SparkSession, folder: str, out: str | None = None)
     out = out or new_run_dir(spark, "refresh")
     names = list(SNAPSHOT_TABLES)
     extract_to_landing(spark, folder, f"{out}/landing", names)
-    for n in names:
-        _write_counted(read_csv(spark, f"{out}/landing/{n}", table(n)), f"{out}/bronze/{n}.parquet")
-    for n in names:
-        _write_counted(read_table(spark, f"{out}/bronze", n), f"{out}/silver/{n}.parquet")
-    silver = {n: read_table(spark, f"{out}/silver", n) for n in names}
-    report = [(name, _write_counted(df, f"{out}/star/{name}"))
-              for name, df in build_star(silver).items()]
-    return _report(spark, report, "table_name string, row_count bigint")
+    _per_table(lambda n: _write_counted(read_csv(spark, f"{out}/landing/{n}", table(n)),
+                                        f"{out}/bronze/{n}.parquet"), names)
+    _per_table(lambda n: _write_counted(read_table(spark, f"{out}/bronze", n),
+                                        f"{out}/silver/{n}.parquet"), names)
+    star = build_star({n: read_table(spark, f"{out}/silver", n) for n in names})
+    counts = _per_table(lambda name: _write_counted(star[name], f"{out}/star/{name}"), star)
+    return _report(spark, list(zip(star, counts)), "table_name string, row_count bigint")
 
 
 def publish_warehouse(spark: SparkSession, folder: str, jdbc_url: str | None = None,
@@ -201,14 +216,15 @@ def publish_warehouse(spark: SparkSession, folder: str, jdbc_url: str | None = N
     url = jdbc_url or f"jdbc:derby:memory:{out.rsplit('/', 1)[-1]};create=true"
     props = jdbc_properties or {}
     star = build_star(_snapshots(spark, folder))
-    rows = []
-    for name, df in star.items():
+
+    def publish(name: str) -> tuple:
         lake = f"{out}/{name}"
-        lake_rows = _write_counted(df, lake)
+        lake_rows = _write_counted(star[name], lake)
         (spark.read.parquet(lake).write.mode("overwrite").option("truncate", "false")
          .jdbc(url, name.upper(), properties=props))
-        db_rows = spark.read.jdbc(url, name.upper(), properties=props).count()
-        rows.append((name, lake_rows, db_rows))
+        return (name, lake_rows, spark.read.jdbc(url, name.upper(), properties=props).count())
+
+    rows = _per_table(publish, star)
     return _report(spark, rows, "table_name string, lake_rows bigint, database_rows bigint")
 
 

@@ -94,3 +94,14 @@ WAREHOUSE_REFRESH = "\nUNION ALL\n".join(
 PUBLISH_WAREHOUSE = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS lake_rows, "
     f"CAST(count(*) AS BIGINT) AS database_rows FROM ({q}) AS {n}" for n, q in _STAR)
+
+# The clustered rewrite changes only the file layout: the rows are the input rows.
+REWRITE_CLUSTERED_ORDER_ITEMS = """SELECT order_item_id, order_id, product_id, quantity, current_price,
+       created_at, updated_at FROM order_items"""
+
+_EXTRACTED = ["sellers", "customers", "products", "shop_orders", "order_items", "payments", "reasons"]
+
+# The CSV round trip reads back every row of each extracted table, none of them changed.
+SNAPSHOT_TO_LANDING_CSV = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read_back, "
+    f"CAST(0 AS BIGINT) AS rows_differing FROM {t}" for t in _EXTRACTED)

@@ -9,7 +9,8 @@ from .oracle import assert_same
 
 WAREHOUSE = sorted(n.lower() for n in dir(warehouse_sql) if n.isupper() and not n.startswith("_"))
 CHECKS = ["check_primary_keys", "check_foreign_keys", "check_columns", "check_order_rules",
-          "layer_census"]
+          "layer_census", "rewrite_clustered_order_items", "snapshot_to_landing_csv",
+          "bronze_to_silver", "warehouse_refresh", "publish_warehouse"]
 
 
 @pytest.mark.parametrize("name", WAREHOUSE)
@@ -37,3 +38,19 @@ def test_checks_match_reference_sql(spark, sf001, name):
 def test_checks_on_odd_rows(spark, odd, name):
     df = getattr(batch, name)(spark, odd)
     assert_same(df, odd, getattr(checks_sql, name.upper()))
+
+
+def test_clustered_rewrite_bounds_files_and_groups_products(spark, sf001, scratch):
+    out = scratch + "/clustered"
+    df = batch.rewrite_clustered_order_items(spark, sf001, out=out, max_files=4)
+    import glob
+    files = glob.glob(out + "/*.parquet")
+    assert 1 <= len(files) <= 4
+    # Each file holds a contiguous range of products.
+    ranges = []
+    for f in sorted(files):
+        ids = [r[0] for r in spark.read.parquet(f).select("product_id").collect()]
+        ranges.append((min(ids), max(ids)))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert df.count() == spark.read.parquet(sf001 + "/order_items.parquet").count()
