@@ -4,8 +4,8 @@ Joins are plain equi-joins and Spark chooses the strategy: with adaptive
 execution on, a side whose measured size is under the broadcast threshold is
 broadcast, any other side is shuffled on the key, and a hot key (one product
 takes a tenth of all lines) is split by the skew-join rule.  The three joins
-keyed by ``order_id`` share one partitioning, so lines, orders and payments
-are shuffled once each.
+keyed by ``order_id`` run first and share one partitioning, so lines, orders
+and payments are shuffled once each before the lines meet the products.
 """
 
 from __future__ import annotations
@@ -62,15 +62,24 @@ def dim_reason(reasons: DataFrame) -> DataFrame:
     return reasons.select("reason_id", "reason_type", "reason_description")
 
 
-def order_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines inner-joined to their order and product; orphan lines vanish."""
+def order_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
+                paid: DataFrame | None = None, paid_how: str = "inner") -> DataFrame:
+    """Order lines inner-joined to their order and product; orphan lines vanish.
+
+    ``paid`` (one row per order_id) is joined before the products, so the
+    joins keyed by order_id share one partitioning of the lines and the lines
+    are shuffled once more, by product, only at the end.
+    """
     o = orders.select("order_id", "customer_id", "status_id",
                       F.col("created_at").alias("order_created_at"))
     p = products.select("product_id", "seller_id", "category_id",
                         F.col("price").alias("product_price"), F.col("cost").alias("product_cost"))
     i = items.select("order_item_id", "order_id", "product_id", "quantity",
                      F.col("current_price").alias("line_price"))
-    return i.join(o, "order_id").join(p, "product_id")
+    lines = i.join(o, "order_id")
+    if paid is not None:
+        lines = lines.join(paid, "order_id", paid_how)
+    return lines.join(p, "product_id")
 
 
 def first_payments(payments: DataFrame) -> DataFrame:
@@ -82,9 +91,8 @@ def first_payments(payments: DataFrame) -> DataFrame:
 def paid_order_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
                      payments: DataFrame) -> DataFrame:
     """Every surviving order line, flagged by whether its order has a payment."""
-    lines = order_lines(items, orders, products)
     paid = first_payments(payments).select("order_id", F.lit(True).alias("paid"))
-    return (lines.join(paid, "order_id", "left")
+    return (order_lines(items, orders, products, paid, "left")
             .select("order_item_id", "order_id", "customer_id", "status_id", "seller_id",
                     "category_id", "order_created_at", "quantity", "line_price",
                     "product_price", F.coalesce("paid", F.lit(False)).alias("paid")))
@@ -111,23 +119,20 @@ def fact_sales(items: DataFrame, orders: DataFrame, products: DataFrame, payment
     ``with_order_time`` appends the order's ``order_created_at`` for analyses
     that need more than the date key.
     """
-    lines = order_lines(items, orders, products)
+    lines = order_lines(items, orders, products, first_payments(payments))
     if price_from == "item":
         lines = lines.withColumn("product_price", F.col("line_price"))
-    paid = first_payments(payments)
     extra = ["order_created_at"] if with_order_time else []
-    return (lines.join(paid, "order_id")
-            .select(*_sales_columns("product_price"), F.col("paid_at").alias("created_at"), *extra))
+    return lines.select(*_sales_columns("product_price"), F.col("paid_at").alias("created_at"), *extra)
 
 
 def fact_sales_per_payment(items: DataFrame, orders: DataFrame, products: DataFrame,
                            payments: DataFrame) -> DataFrame:
     """Lines of paid orders repeated once per payment of the order."""
-    lines = order_lines(items, orders, products)
     pays = payments.where(F.col("order_id").isNotNull()).select(
         "order_id", "payment_id", F.col("created_at").alias("paid_at"))
     cols = _sales_columns("product_price")
-    return (lines.join(pays, "order_id")
+    return (order_lines(items, orders, products, pays)
             .select(cols[0], "payment_id", *cols[1:], F.col("paid_at").alias("created_at")))
 
 
