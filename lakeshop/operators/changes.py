@@ -150,10 +150,17 @@ def typed_image(t: Table, image: str, with_evolving: bool = False) -> Column:
     return F.struct(*fields)
 
 
-def table_events(decoded: DataFrame, t: Table, with_evolving: bool = False) -> DataFrame:
+def table_events(decoded: DataFrame, t: Table, with_evolving: bool = False,
+                 snapshot_reads_as_inserts: bool = True) -> DataFrame:
     """Valid events of one table: key, op, ts_ms, partition, offset and the typed
-    image of the row (the after image, or the before image for a delete)."""
+    image of the row (the after image, or the before image for a delete).
+
+    Snapshot reads (``r``) count as inserts; with ``snapshot_reads_as_inserts``
+    off they are dropped, for start tables that already hold the snapshot.
+    """
     ev = valid(decoded.where(F.col("source_table") == t.source))
+    if not snapshot_reads_as_inserts:
+        ev = ev.where(F.col("op") != "r")
     img = F.when(F.col("op") == "d", typed_image(t, "before", with_evolving)).otherwise(
         typed_image(t, "after", with_evolving))
     return ev.select(F.col("entity_key").alias("key"), "op", "ts_ms", "partition", "offset",
@@ -184,3 +191,31 @@ def rejects(decoded: DataFrame, with_ingest_date: bool = False) -> DataFrame:
 def ingest_date(col: str = "broker_time") -> Column:
     """UTC date on which the broker stored the message."""
     return instant_utc_date(col)
+
+
+def split_by_op(events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Insert rows, update rows and delete keys of table events; other ops are dropped."""
+    inserts = events.where(F.col("op").isin(*INSERT_OPS)).select("key", "image.*")
+    updates = events.where(F.col("op") == "u").select("key", "image.*")
+    deletes = events.where(F.col("op") == "d").select("key")
+    return inserts, updates, deletes
+
+
+def batch_counts(decoded: DataFrame) -> DataFrame:
+    """One row of counts for a batch of decoded messages, in a single aggregate."""
+    status, op = F.col("status"), F.col("op")
+    ok = status == "ok"
+    return decoded.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(ok & op.isin(*INSERT_OPS)).alias("inserts"),
+        F.count_if(ok & (op == "u")).alias("updates"),
+        F.count_if(ok & (op == "d")).alias("deletes"),
+        F.count_if(status == "tombstone").alias("tombstones"),
+        F.count_if(~status.isin("ok", "tombstone")).alias("rejects"))
+
+
+def archive_messages(archive: DataFrame) -> DataFrame:
+    """Messages from the append-only archive, back in the broker's columns."""
+    return archive.select("topic", "partition", "offset", F.col("key_text").cast("binary").alias("key"),
+                          F.col("value_text").cast("binary").alias("value"),
+                          F.col("broker_time").alias("timestamp"))

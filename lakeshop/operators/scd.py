@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.columns import millis_to_utc_ntz
+from ..functions.columns import instant_to_utc_ntz, millis_to_utc_ntz
 from ..tables import CATEGORIES, CUSTOMERS, ORDER_STATUSES, PRODUCTS, SELLERS, Table
 from .changes import valid
 
@@ -68,15 +68,18 @@ def dimension_events(decoded: DataFrame, dim: Dimension) -> DataFrame:
                      img.alias("image"))
 
 
-def history_rows(decoded: DataFrame, dim: Dimension) -> DataFrame:
+def history_rows(decoded: DataFrame, dim: Dimension, stamp: str = "event") -> DataFrame:
     """The before image of each valid update or delete, with change type and time.
 
-    ``decoded`` must already hold each message once.
+    ``decoded`` must already hold each message once.  ``stamp="event"`` dates
+    a row by the change's ``ts_ms``; ``"processing"`` by when the batch ran,
+    for consumers that want load time.
     """
     ev = valid(decoded.where(F.col("source_table") == dim.table.source))
     ev = ev.where(F.col("op").isin("u", "d") & F.col("before_key").isNotNull())
     return ev.select(
         dim.image("before").alias("b"),
         F.when(F.col("op") == "u", "UPDATE").otherwise("DELETE").alias("change_type"),
-        millis_to_utc_ntz("ts_ms").alias("change_time"), "partition", "offset",
+        (millis_to_utc_ntz("ts_ms") if stamp == "event"
+         else instant_to_utc_ntz(F.current_timestamp())).alias("change_time"), "partition", "offset",
     ).select("b.*", "change_type", "change_time", "partition", "offset")

@@ -136,14 +136,19 @@ def fact_sales_per_payment(items: DataFrame, orders: DataFrame, products: DataFr
             .select(cols[0], "payment_id", *cols[1:], F.col("paid_at").alias("created_at")))
 
 
+def failed_orders(orders: DataFrame) -> DataFrame:
+    """Returned or cancelled orders; the filter reaches the orders scan."""
+    return orders.where(F.col("status_id").isin(*FAILED_STATUSES))
+
+
 def fact_order_reason(reasons: DataFrame, orders: DataFrame, items: DataFrame,
                       products: DataFrame) -> DataFrame:
     """Each line of a returned or cancelled order, once per reason of the order.
 
     The status filter runs before the joins and reaches the orders scan.
     """
-    failed = (orders.where(F.col("status_id").isin(*FAILED_STATUSES))
-              .select("order_id", "status_id", F.col("created_at").alias("order_created_at")))
+    failed = failed_orders(orders).select("order_id", "status_id",
+                                          F.col("created_at").alias("order_created_at"))
     r = reasons.select("reason_id", "order_id")
     i = items.select("order_item_id", "order_id", "product_id")
     p = products.select("product_id", "seller_id")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from ..operators import quality as Q
 from ..operators import star as S
 from ..session import new_run_dir
+from ..sources.jdbc import write_jdbc
 from ..sources.landing import parse_records, read_csv, source_of, write_csv
 from ..sources.snapshot import conform, read_table
 from ..tables import LANDING_TABLES, SNAPSHOT_TABLES, table
@@ -220,8 +221,7 @@ def publish_warehouse(spark: SparkSession, folder: str, jdbc_url: str | None = N
     def publish(name: str) -> tuple:
         lake = f"{out}/{name}"
         lake_rows = _write_counted(star[name], lake)
-        (spark.read.parquet(lake).write.mode("overwrite").option("truncate", "false")
-         .jdbc(url, name.upper(), properties=props))
+        write_jdbc(spark.read.parquet(lake), url, name.upper(), props)
         return (name, lake_rows, spark.read.jdbc(url, name.upper(), properties=props).count())
 
     rows = _per_table(publish, star)

@@ -48,6 +48,30 @@ def mirror(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return mirror_result(spark, folder, source, paths)
 
 
+def mirror_batch_report(spark: SparkSession, folder: str, source: str = "Orders") -> DataFrame:
+    """Counts per micro-batch of a mirror stream: messages by op, tombstones,
+    rejects, and the table's visible rows before and after each batch.  The
+    first batch's rows before are the snapshot's."""
+    t = STREAMED_TABLES[source]
+    paths = run_mirror(spark, folder, source)
+    start = read_table(spark, folder, t.name).select(F.count(F.lit(1))).scalar()
+    report = J.batch_report(spark, paths)
+    return report.select("batch_id", "messages", "inserts", "updates", "deletes", "tombstones",
+                         "rejects", F.coalesce("rows_before", start).alias("rows_before"), "rows_after")
+
+
+def state_as_of_batch(spark: SparkSession, folder: str, archive: J.StreamPaths, source: str,
+                      batch_id: int) -> DataFrame:
+    """A table as it stood after an archived micro-batch: the snapshot plus every
+    archived message of batches up to ``batch_id``, replayed in event order."""
+    from ..operators import apply as M
+    from ..operators.changes import archive_messages, decode, for_table, table_events
+    t = STREAMED_TABLES[source]
+    msgs = archive_messages(archive_table(spark, archive).where(F.col("batch_id") <= batch_id))
+    events = table_events(decode(for_table(msgs, t), [t]), t)
+    return M.apply_ordered(read_table(spark, folder, t.name), events, t.key)
+
+
 def mirror_customers(spark: SparkSession, folder: str) -> DataFrame:
     return mirror(spark, folder, "Customers")
 

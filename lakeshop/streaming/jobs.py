@@ -13,14 +13,16 @@ or ``{"processingTime": "10 seconds"}`` to keep a table up to date.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import instant_utc_date
 from ..operators import apply as M
-from ..operators.changes import (decode, decoded_view, for_table, rejects, table_events)
+from ..operators.changes import (batch_counts, decode, decoded_view, for_table, rejects,
+                                 table_events)
 from ..operators.scd import Dimension, dimension_events, history_rows
 from ..tables import STREAMED_TABLES, Table
 from ..sources.snapshot import spread
@@ -54,6 +56,18 @@ class StreamPaths:
     def log(self) -> str:
         return f"{self.root}/log"
 
+    @property
+    def metrics(self) -> str:
+        return f"{self.root}/metrics"
+
+
+def _together(*writes) -> None:
+    """Run a micro-batch's independent writes as concurrent Spark jobs; any
+    failure fails the batch, so the stream retries it as a whole."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
 
 def _start(stream: DataFrame, handler, paths: StreamPaths, trigger: dict, name: str) -> StreamingQuery:
     return (stream.writeStream.queryName(name).foreachBatch(handler)
@@ -77,21 +91,41 @@ def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: Stream
             return
         decoded = decode(spread(batch), [t]).persist()
         try:
-            if keep_rejects:
-                append_once(rejects(decoded, with_ingest_date=True), paths.rejects,
-                            ["topic", "partition", "offset"], "ingest_date", batch_id)
             prev = state.read(before=batch_id)
             if prev is None:
                 prev = (M.snapshot_states(snapshot, t.key) if snapshot is not None
                         else M.event_states(table_events(decoded, t).limit(0)))
             merged = M.merge_states(prev.unionByName(M.event_states(table_events(decoded, t))))
-            state.write(merged, batch_id)
+            rows = Observation()
+            observed = merged.observe(rows, F.count_if(M.ordered_exists()).alias("rows_after"))
+            writes = [lambda: state.write(observed, batch_id)]
+            if keep_rejects:
+                writes.append(lambda: append_once(rejects(decoded, with_ingest_date=True), paths.rejects,
+                                                  ["topic", "partition", "offset"], "ingest_date", batch_id))
+            _together(*writes)
+            # One row of counts per batch: its messages by op and the visible rows after it.
+            (batch_counts(decoded)
+             .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*",
+                     F.lit(rows.get.get("rows_after", 0)).cast("bigint").alias("rows_after"))
+             .coalesce(1).write.mode("overwrite").parquet(f"{paths.metrics}/batch_id={batch_id}"))
         finally:
             decoded.unpersist()
 
     return _start(src, handle, paths, trigger, f"mirror_{t.name}_{id(paths)}")
 
 
+def batch_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Per micro-batch of a mirror: messages by op, rejects, and visible rows
+    before and after the batch."""
+    from pyspark.sql import Window
+    m = read_log(spark, paths.metrics,
+                 "batch_id bigint, messages bigint, inserts bigint, updates bigint, deletes bigint, "
+                 "tombstones bigint, rejects bigint, rows_after bigint")
+    before = F.lag("rows_after").over(Window.orderBy("batch_id"))
+    return m.select("batch_id", "messages", "inserts", "updates", "deletes", "tombstones", "rejects",
+                    before.alias("rows_before"), "rows_after")
+
+
 def current_rows(spark: SparkSession, paths: StreamPaths, mode: str = "ordered") -> DataFrame | None:
     """The newest finished current-state table; delete markers are hidden."""
     st = VersionedState(spark, paths.state).read()
@@ -113,13 +147,14 @@ def start_scd4(spark: SparkSession, stream: DataFrame, dim: Dimension, paths: St
         decoded = decode(spread(batch), [dim.table]).persist()
         try:
             hist = history_rows(decoded, dim).withColumn("change_date", F.to_date("change_time"))
-            append_once(hist, paths.history, ["partition", "offset"], "change_date", batch_id)
             prev = state.read(before=batch_id)
             if prev is None:
                 prev = (M.snapshot_states(start, dim.key) if start is not None
                         else M.event_states(dimension_events(decoded, dim).limit(0)))
             ev = M.event_states(dimension_events(decoded, dim))
-            state.write(M.merge_states(prev.unionByName(ev)), batch_id)
+            _together(
+                lambda: append_once(hist, paths.history, ["partition", "offset"], "change_date", batch_id),
+                lambda: state.write(M.merge_states(prev.unionByName(ev)), batch_id))
         finally:
             decoded.unpersist()
 
@@ -163,9 +198,11 @@ def start_decoder(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
         decoded = decode(spread(batch), keys_only=True).persist()
         try:
             view = decoded_view(decoded).withColumn("ingest_date", instant_utc_date("broker_time"))
-            append_once(view, paths.log, ["topic", "partition", "offset"], "ingest_date", batch_id)
-            append_once(rejects(decoded, with_ingest_date=True), paths.rejects,
-                        ["topic", "partition", "offset"], "ingest_date", batch_id)
+            _together(
+                lambda: append_once(view, paths.log, ["topic", "partition", "offset"], "ingest_date",
+                                    batch_id),
+                lambda: append_once(rejects(decoded, with_ingest_date=True), paths.rejects,
+                                    ["topic", "partition", "offset"], "ingest_date", batch_id))
         finally:
             decoded.unpersist()
 
