@@ -24,7 +24,7 @@ from ..operators import apply as M
 from ..operators.changes import (batch_counts, decode, decoded_view, for_table, rejects,
                                  table_events)
 from ..operators.scd import Dimension, dimension_events, history_rows
-from ..tables import STREAMED_TABLES, Table
+from ..tables import Table
 from ..sources.snapshot import spread
 from .sinks import VersionedState, append_once, read_log
 
@@ -220,6 +220,3 @@ def await_all(queries: dict[str, StreamingQuery]) -> dict[str, Exception | None]
             errors[name] = e
     return errors
 
-
-def mirror_tables() -> dict[str, Table]:
-    return dict(STREAMED_TABLES)

@@ -5,7 +5,6 @@ import decimal
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshop.functions.columns import base64_decimal, date_key
 from lakeshop.operators import apply as M
@@ -18,7 +17,6 @@ from lakeshop.tables import CUSTOMERS, LANDING_TABLES
 
 from .messages import customer, events, frame, message
 
-CUSTOMER_COLS = CUSTOMERS.column_names
 
 
 def _start(spark, names):
@@ -216,3 +214,18 @@ def test_key_only_and_full_decoding_agree(spark):
     b = decode(frame(spark, msgs), keys_only=True).select("offset", "status", "entity_key").collect()
     assert sorted(a) == sorted(b)
     assert {r.offset: r.status for r in a} == {0: "ok", 1: "key_change", 2: "malformed", 3: "malformed"}
+
+
+@pytest.mark.parametrize("name", ["dim_date", "change_history_daily", "mirror_orders",
+                                  "products_as_of_ingest", "loyal_customers"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    from lakeshop.plans import changes_sql, changes, streams, warehouse, warehouse_sql
+    from .oracle import assert_same
+    job = getattr(streams, name, None) or getattr(changes, name, None) or getattr(warehouse, name)
+    sql = getattr(changes_sql, name.upper(), None) or getattr(warehouse_sql, name.upper())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert_same(job(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
