@@ -251,3 +251,20 @@ GOLD_STREAM_ALL_DIMS = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS dimension, (SELECT CAST(count(*) AS BIGINT) FROM ({_scd4_current(name)}) c{i}) "
     f"AS current_rows, (SELECT CAST(count(*) AS BIGINT) FROM ({_scd4_history(name)}) h{i}) AS history_rows"
     for i, name in enumerate(DIMENSIONS))
+
+DEDUPLICATE_CHANGE_EVENTS = _WITH + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source_table, entity_key
+                                        ORDER BY ts_ms DESC, "offset" DESC, "partition" DESC) AS rn
+           FROM msgs WHERE status = 'ok')
+SELECT source_table, entity_key, op, ts_ms, "partition", "offset",
+       CAST(CASE WHEN op = 'd' THEN before ELSE after END AS VARCHAR) AS image_json
+FROM ranked WHERE rn = 1"""
+
+# Every distinct message once, as text.  Drained from one file, all of it is
+# stored by the first micro-batch.
+CHANGE_LOG_ARCHIVE = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+       CAST(decode(key) AS VARCHAR) AS key_text, CAST(decode(value) AS VARCHAR) AS value_text,
+       "timestamp" AS broker_time, CAST(timezone('UTC', "timestamp") AS DATE) AS ingest_date,
+       CAST(0 AS BIGINT) AS batch_id
+FROM change_events"""

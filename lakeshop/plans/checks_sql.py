@@ -105,3 +105,57 @@ _EXTRACTED = ["sellers", "customers", "products", "shop_orders", "order_items",
 SNAPSHOT_TO_LANDING_CSV = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read_back, "
     f"CAST(0 AS BIGINT) AS rows_differing FROM {t}" for t in _EXTRACTED)
+
+_FIELD = '"((?:[^"]|"")*)"'
+_RECORD = '"(?:[^"]|"")*"(?:,"(?:[^"]|"")*")*'
+
+
+def _landing_value(c) -> str:
+    text = (f"CASE WHEN fields[list_position(header, '{c.source}')] <> 'NULL' "
+            f"THEN fields[list_position(header, '{c.source}')] END")
+    if c.kind == "bool":
+        return f"CASE WHEN ({text}) = '1' THEN true WHEN ({text}) = '0' THEN false END"
+    if c.kind == "ts":
+        return f"TRY_CAST(({text}) AS TIMESTAMP)"
+    if c.kind in ("id", "int", "money", "double"):
+        sql_type = {"id": "BIGINT", "int": "INTEGER", "money": "DECIMAL(18,2)", "double": "DOUBLE"}[c.kind]
+        return f"TRY_CAST(({text}) AS {sql_type})"
+    return f"({text})"
+
+
+def _landing_failed(t) -> str:
+    conds = []
+    for c in t.columns:
+        text = (f"CASE WHEN fields[list_position(header, '{c.source}')] <> 'NULL' "
+                f"THEN fields[list_position(header, '{c.source}')] END")
+        conds.append(f"(({text}) IS NOT NULL AND ({_landing_value(c)}) IS NULL)")
+    return " OR ".join(conds)
+
+
+def _landing_to_bronze() -> str:
+    from ..tables import LANDING_TABLES
+    ok_by_table = " ".join(
+        f"WHEN '{src}' THEN NOT ({_landing_failed(t)})" for src, t in LANDING_TABLES.items())
+    return f"""
+WITH r AS (SELECT DISTINCT ON (file_name, record_no) * FROM landing_records),
+t AS (SELECT *, regexp_extract(file_name, '^([^_.]+)', 1) AS source_table FROM r),
+h AS (SELECT file_name, list_transform(regexp_extract_all(record_text, '{_FIELD}', 1),
+                                       lambda x: replace(x, '""', '"')) AS header
+      FROM t WHERE record_no = 0),
+b AS (SELECT t.source_table, h.header, regexp_full_match(t.record_text, '{_RECORD}') AS well_formed,
+             list_transform(regexp_extract_all(t.record_text, '{_FIELD}', 1),
+                            lambda x: replace(x, '""', '"')) AS fields
+      FROM t LEFT JOIN h USING (file_name) WHERE t.record_no > 0),
+c AS (SELECT source_table,
+             header IS NOT NULL AND well_formed AND len(fields) = len(header)
+             AND coalesce(CASE source_table {ok_by_table} END, false) AS loaded
+      FROM b),
+tables AS (SELECT DISTINCT source_table FROM t)
+SELECT tables.source_table, CAST(count(*) FILTER (WHERE c.loaded) AS BIGINT) AS loaded_rows,
+       CAST(count(c.source_table) FILTER (WHERE NOT c.loaded) AS BIGINT) AS rejected_records,
+       CASE WHEN count(c.source_table) = 0 THEN 'empty' ELSE 'ok' END AS status
+FROM tables LEFT JOIN c USING (source_table)
+GROUP BY tables.source_table"""
+
+
+LANDING_TO_BRONZE = _landing_to_bronze()

@@ -10,7 +10,7 @@ from .oracle import assert_same
 WAREHOUSE = sorted(n.lower() for n in dir(warehouse_sql) if n.isupper() and not n.startswith("_"))
 CHECKS = ["check_primary_keys", "check_foreign_keys", "check_columns", "check_order_rules",
           "layer_census", "rewrite_clustered_order_items", "snapshot_to_landing_csv",
-          "bronze_to_silver", "warehouse_refresh", "publish_warehouse"]
+          "bronze_to_silver", "warehouse_refresh", "publish_warehouse", "landing_to_bronze"]
 
 
 @pytest.mark.parametrize("name", WAREHOUSE)
