@@ -119,9 +119,10 @@ def seller_revenue_orders(sales: DataFrame) -> DataFrame:
 
 
 def _calendar_bounds(sales: DataFrame):
-    months = sales.select(_month(sales).alias("m"))
-    first = months.select(F.min("m")).scalar()
-    last = months.select(F.max("m")).scalar()
+    """The global first and last month with sales, from one scalar subquery."""
+    bounds = sales.select(F.struct(F.min(_month(sales)).alias("first"),
+                                   F.max(_month(sales)).alias("last"))).scalar()
+    first, last = bounds.getField("first"), bounds.getField("last")
     n_months = (F.months_between(last, first).cast("int") + 1)
     return first, last, n_months
 
