@@ -115,7 +115,7 @@ def decode(raw: DataFrame, tables: list[Table] | None = None, keys_only: bool =
         F.coalesce("after_key", "before_key"))
     # Malformed: nothing of the envelope could be read (not JSON, cut off, or
     # not an object).  A field of the wrong type reads as NULL instead, so the
-    # verdict does not depend on how many image fields the schema declares.
+    # result does not depend on how many image fields the schema declares.
     malformed = (F.col("op").isNull() & F.col("ts_ms").isNull()
                  & F.col("before").isNull() & F.col("after").isNull())
     status = (F.when(F.col("value").isNull(), "tombstone")
