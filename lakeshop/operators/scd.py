@@ -68,18 +68,32 @@ def dimension_events(decoded: DataFrame, dim: Dimension) -> DataFrame:
                      img.alias("image"))
 
 
-def history_rows(decoded: DataFrame, dim: Dimension, stamp: str = "event") -> DataFrame:
+def history_rows(decoded: DataFrame, dim: Dimension, stamp: str = "event",
+                 include_inserts: bool = False, skip_unchanged: bool = False) -> DataFrame:
     """The before image of each valid update or delete, with change type and time.
 
     ``decoded`` must already hold each message once.  ``stamp="event"`` dates
     a row by the change's ``ts_ms``; ``"processing"`` by when the batch ran,
-    for consumers that want load time.
+    for consumers that want load time.  ``include_inserts`` also records the
+    after image of inserts and snapshot reads as ``INSERT``;
+    ``skip_unchanged`` drops updates that change none of the dimension's
+    columns.
     """
     ev = valid(decoded.where(F.col("source_table") == dim.table.source))
-    ev = ev.where(F.col("op").isin("u", "d") & F.col("before_key").isNotNull())
+    ops = ["u", "d"] + (["c", "r"] if include_inserts else [])
+    ev = ev.where(F.col("op").isin(*ops)
+                  & F.when(F.col("op").isin("c", "r"), F.col("after_key").isNotNull())
+                  .otherwise(F.col("before_key").isNotNull()))
+    if skip_unchanged:
+        same = F.lit(True)
+        for src, _, _ in dim.mapping:
+            same = same & F.col(f"before.{src}").eqNullSafe(F.col(f"after.{src}"))
+        ev = ev.where(~((F.col("op") == "u") & same))
+    image = F.when(F.col("op").isin("c", "r"), dim.image("after")).otherwise(dim.image("before"))
+    change_type = (F.when(F.col("op") == "u", "UPDATE").when(F.col("op") == "d", "DELETE")
+                   .otherwise("INSERT"))
     return ev.select(
-        dim.image("before").alias("b"),
-        F.when(F.col("op") == "u", "UPDATE").otherwise("DELETE").alias("change_type"),
+        image.alias("b"), change_type.alias("change_type"),
         (millis_to_utc_ntz("ts_ms") if stamp == "event"
          else instant_to_utc_ntz(F.current_timestamp())).alias("change_time"), "partition", "offset",
     ).select("b.*", "change_type", "change_time", "partition", "offset")

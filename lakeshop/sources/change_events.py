@@ -54,3 +54,16 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(*[f.name for f in RAW_SCHEMA.fields])
+
+
+def topic_name(prefix: str, source: str) -> str:
+    """The change topic of a source table, e.g. ``shopcdc.store.Orders``."""
+    return f"{prefix}.{source}"
+
+
+def read_table_topic(spark: SparkSession, bootstrap_servers: str, prefix: str, source: str,
+                     starting_offsets: str = "latest", options: dict | None = None) -> DataFrame:
+    """Subscribe to one table's topic only, so each per-table stream reads its
+    own messages rather than the whole topic set."""
+    return read_kafka_stream(spark, bootstrap_servers, topics=[topic_name(prefix, source)],
+                             starting_offsets=starting_offsets, options=options)

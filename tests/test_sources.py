@@ -80,3 +80,15 @@ def test_mirror_batch_report_query(spark, sf001, source):
     r = rep[0]
     assert r.rows_before == read_table(spark, sf001, "shop_orders").count()
     assert r.rows_after == changes.ordered_table(spark, sf001, "shop_orders").count()
+
+
+def test_history_options(spark):
+    msgs = events([("c", None, "A"), ("u", "A", "A"), ("u", "A", "B"), ("d", "B", None)])
+    decoded = decode(frame(spark, msgs), [CUSTOMERS])
+    dim = DIMENSIONS["customer"]
+    plain = history_rows(decoded, dim).orderBy("offset").collect()
+    assert [(r.change_type, r.customer_name) for r in plain] == \
+        [("UPDATE", "A"), ("UPDATE", "A"), ("DELETE", "B")]
+    full = history_rows(decoded, dim, include_inserts=True, skip_unchanged=True).orderBy("offset").collect()
+    assert [(r.change_type, r.customer_name) for r in full] == \
+        [("INSERT", "A"), ("UPDATE", "A"), ("DELETE", "B")]
