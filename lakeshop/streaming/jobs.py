@@ -76,12 +76,15 @@ def _start(stream: DataFrame, handler, paths: StreamPaths, trigger: dict, name:
 
 def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: StreamPaths,
                  snapshot: DataFrame | None = None, trigger: dict = DRAIN,
-                 keep_rejects: bool = True) -> StreamingQuery:
+                 keep_rejects: bool = True,
+                 max_broadcast_keys: int = M.MAX_BROADCAST_KEYS) -> StreamingQuery:
     """Keep a current-state table up to date from its change topic.
 
     Routing keeps the table's topic only; messages that cannot be applied go
     to the rejects log and the stream continues.  The first batch starts from
-    ``snapshot`` (or an empty table); later batches from the newest state.
+    ``snapshot`` (or an empty table); later batches merge into the newest
+    state, shuffling only the keys they touch (see
+    :func:`lakeshop.operators.apply.merge_into`).
     """
     state = VersionedState(spark, paths.state)
     src = for_table(stream, t)
@@ -92,10 +95,13 @@ def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: Stream
         decoded = decode(spread(batch), [t]).persist()
         try:
             prev = state.read(before=batch_id)
+            batch_states = M.event_states(table_events(decoded, t))
             if prev is None:
-                prev = (M.snapshot_states(snapshot, t.key) if snapshot is not None
-                        else M.event_states(table_events(decoded, t).limit(0)))
-            merged = M.merge_states(prev.unionByName(M.event_states(table_events(decoded, t))))
+                seed = (M.snapshot_states(snapshot, t.key) if snapshot is not None
+                        else batch_states.limit(0))
+                merged = M.merge_states(seed.unionByName(batch_states))
+            else:
+                merged = M.merge_into(prev, batch_states, max_broadcast_keys)
             rows = Observation()
             observed = merged.observe(rows, F.count_if(M.ordered_exists()).alias("rows_after"))
             writes = [lambda: state.write(observed, batch_id)]
@@ -135,7 +141,8 @@ def current_rows(spark: SparkSession, paths: StreamPaths, mode: str = "ordered")
 
 
 def start_scd4(spark: SparkSession, stream: DataFrame, dim: Dimension, paths: StreamPaths,
-               start: DataFrame | None = None, trigger: dict = DRAIN) -> StreamingQuery:
+               start: DataFrame | None = None, trigger: dict = DRAIN,
+               max_broadcast_keys: int = M.MAX_BROADCAST_KEYS) -> StreamingQuery:
     """Keep a type-4 dimension: current rows by ordered replay and an
     append-only history of before images, both written under the batch id."""
     state = VersionedState(spark, paths.state)
@@ -148,13 +155,15 @@ def start_scd4(spark: SparkSession, stream: DataFrame, dim: Dimension, paths: St
         try:
             hist = history_rows(decoded, dim).withColumn("change_date", F.to_date("change_time"))
             prev = state.read(before=batch_id)
-            if prev is None:
-                prev = (M.snapshot_states(start, dim.key) if start is not None
-                        else M.event_states(dimension_events(decoded, dim).limit(0)))
             ev = M.event_states(dimension_events(decoded, dim))
+            if prev is None:
+                seed = M.snapshot_states(start, dim.key) if start is not None else ev.limit(0)
+                merged = M.merge_states(seed.unionByName(ev))
+            else:
+                merged = M.merge_into(prev, ev, max_broadcast_keys)
             _together(
                 lambda: append_once(hist, paths.history, ["partition", "offset"], "change_date", batch_id),
-                lambda: state.write(M.merge_states(prev.unionByName(ev)), batch_id))
+                lambda: state.write(merged, batch_id))
         finally:
             decoded.unpersist()
 

@@ -68,10 +68,8 @@ class VersionedState:
         v = self.latest(before)
         return None if v is None else self.spark.read.parquet(self.path(v))
 
-    def write(self, state: DataFrame, batch_id: int, key: str = "key") -> None:
-        # Hash-partitioned on the key, so the next batch's merge by key
-        # reads partitions that are already laid out for it.
-        state.repartition(key).write.mode("overwrite").parquet(self.path(batch_id))
+    def write(self, state: DataFrame, batch_id: int) -> None:
+        state.write.mode("overwrite").parquet(self.path(batch_id))
 
 
 def append_once(rows: DataFrame, root: str, id_cols: list[str], date_col: str,
