@@ -77,7 +77,12 @@ def append_once(rows: DataFrame, root: str, id_cols: list[str], date_col: str,
     """Append a batch's rows to a log partitioned by ``date_col`` and batch id,
     keeping each id once across batches and replays."""
     spark = rows.sparkSession
-    fresh = rows.dropDuplicates(id_cols)
+    # Copies of an id share its date, so deduplicating on (date, id) keeps each
+    # id once; range partitioning on the same columns gives each task a run of
+    # dates, so a task writes few files, and splits a hot date by id.
+    keys = [date_col, *id_cols]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fresh = rows.repartitionByRange(parts, *keys).dropDuplicates(keys)
     if path_exists(spark, root):
         prior = (spark.read.parquet(root).where(F.col(BATCH_COL) < batch_id)
                  .select(*id_cols, date_col))
