@@ -163,7 +163,11 @@ def products_as_of_ingest(spark: SparkSession, folder: str, day: str = "2025-02-
     """Products as a reader saw them after an ingest day: messages the broker
     stored on or before that UTC date, applied in event order."""
     t = PRODUCTS
-    d = _decoded(spark, folder, t).where(ingest_date() <= F.lit(day).cast("date"))
+    # The cut-off is an instant on the raw broker timestamp (midnight UTC after
+    # the day), so it reaches the scan as a pushed filter and skips row groups.
+    cutoff = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    raw = raw_changes(spark, folder).where(F.col("timestamp") < F.lit(cutoff))
+    d = decode(spread(for_table(raw, t)), [t])
     return M.apply_ordered(_snapshot(spark, folder, t), table_events(d, t), t.key)
 
 

@@ -77,3 +77,19 @@ def test_decode_parses_behind_a_generator(spark, sf0001):
     tree = text.split("\n\n")[0]
     assert "Generate" in tree
     assert text.count("from_json(") <= 1
+
+
+def test_ingest_cutoff_reaches_the_scan(spark, sf0001):
+    text = plan(changes.products_as_of_ingest(spark, sf0001))
+    assert "LessThan(timestamp," in text
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from lakeshop.__main__ import jobs
+    registry = jobs()
+    for name in ("top_sellers", "fact_sales", "mirror_products", "warehouse_refresh",
+                 "check_foreign_keys", "deduplicate_change_events"):
+        assert name in registry
+    assert registry["decoded_change_events"].__module__.endswith("streams")
+    df = registry["top_sellers"](spark, sf0001)
+    assert df.count() > 0
