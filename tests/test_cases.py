@@ -5,6 +5,7 @@ import decimal
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshop.functions.columns import base64_decimal, date_key
 from lakeshop.operators import apply as M
@@ -229,3 +230,28 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
         assert_same(job(spark, sf001), sf001, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_single_step_primitives(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    rows = spark.createDataFrame([(2, "B"), (3, "C")], "k long, v string")
+    got = lambda df: sorted(map(tuple, df.collect()))
+    assert got(M.upsert(target, rows, "k")) == [(1, "a"), (2, "B"), (3, "C")]
+    assert got(M.update_existing(target, rows, "k")) == [(1, "a"), (2, "B")]
+    assert got(M.delete_keys(target, rows.select("k"), "k")) == [(1, "a")]
+    assert got(M.delete_keys(target, spark.createDataFrame([(9,)], "k long"), "k")) == got(target)
+
+
+def test_deduplicate_latest_keeps_the_greatest(spark):
+    df = spark.createDataFrame([(1, 5, "x"), (1, 7, "y"), (2, 1, "z"), (1, 7, "w")],
+                               "k long, t long, v string")
+    got = {r.k: (r.t, r.v) for r in M.deduplicate_latest(df, ["k"], [F.col("t"), F.col("v")]).collect()}
+    assert got == {1: (7, "y"), 2: (1, "z")}
+
+
+def test_overwrite_table_replaces(spark, scratch):
+    from lakeshop.sources.snapshot import overwrite_table
+    path = os.path.join(scratch, "t")
+    overwrite_table(spark.range(5), path)
+    overwrite_table(spark.range(2), path)
+    assert spark.read.parquet(path).count() == 2
