@@ -71,7 +71,8 @@ def merge_states(states: DataFrame) -> DataFrame:
                  F.max("cd_seq").alias("cd_seq"), F.max_by("cd_op", "cd_seq").alias("cd_op"),
                  F.bool_or("in_start").alias("in_start"))
             .select("key", "last_seq", F.col("_last.last_op").alias("last_op"),
-                    F.col("_last.image").alias("image"), "cd_seq", "cd_op", "in_start"))
+                    F.col("_last.image").alias("image"), "cd_seq", "cd_op", "in_start")
+            .select(*STATE_COLUMNS))
 
 
 # Keys a batch may touch before its merge falls back from a broadcast of the

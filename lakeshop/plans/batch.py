@@ -140,6 +140,24 @@ def snapshot_to_landing_csv(spark: SparkSession, folder: str, out: str | None =
     return result
 
 
+def csv_to_bronze(spark: SparkSession, landing: str, out: str, names=None) -> DataFrame:
+    """Read each table's landing CSV folder under its declared schema and write
+    it as a bronze table.  A table with no rows is skipped and reported as
+    empty (an error); a table that cannot be read is reported as failed; the
+    other tables still load."""
+    def load(n: str) -> tuple:
+        try:
+            df = read_csv(spark, f"{landing}/{n}", table(n))
+            if df.isEmpty():
+                return (n, 0, "empty")
+            return (n, _write_counted(df, f"{out}/{n}.parquet"), "ok")
+        except Exception:
+            return (n, 0, "failed")
+
+    report = _per_table(load, names or SNAPSHOT_TABLES)
+    return _report(spark, report, "table_name string, loaded_rows bigint, status string")
+
+
 def landing_to_bronze(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse landing CSV records into one typed bronze table per source table,
     quarantining records that do not parse; a header-only table is reported
@@ -196,8 +214,10 @@ def warehouse_refresh(spark: SparkSession, folder: str, out: str | None = None)
     out = out or new_run_dir(spark, "refresh")
     names = list(SNAPSHOT_TABLES)
     extract_to_landing(spark, folder, f"{out}/landing", names)
-    _per_table(lambda n: _write_counted(read_csv(spark, f"{out}/landing/{n}", table(n)),
-                                        f"{out}/bronze/{n}.parquet"), names)
+    bronze = csv_to_bronze(spark, f"{out}/landing", f"{out}/bronze", names).collect()
+    failed = [r.table_name for r in bronze if r.status == "failed"]
+    if failed:
+        raise RuntimeError(f"bronze load failed for {failed}; later steps not run")
     _per_table(lambda n: _write_counted(read_table(spark, f"{out}/bronze", n),
                                         f"{out}/silver/{n}.parquet"), names)
     star = build_star({n: read_table(spark, f"{out}/silver", n) for n in names})

@@ -38,10 +38,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, t: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, t: Table | None = None) -> DataFrame:
     """Read landing CSV under a table's declared schema (no inference, so
-    leading zeros and text that looks like NULL survive)."""
-    return spark.read.options(**CSV_OPTIONS).schema(t.schema()).csv(path)
+    leading zeros and text that looks like NULL survive).  Without a
+    declaration the types are inferred from the data, at the cost of an
+    extra pass and the risks above."""
+    reader = spark.read.options(**CSV_OPTIONS)
+    if t is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(t.schema()).csv(path)
 
 
 def source_of(file_name: Column) -> Column:

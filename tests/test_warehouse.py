@@ -54,3 +54,17 @@ def test_clustered_rewrite_bounds_files_and_groups_products(spark, sf001, scratc
     ranges.sort()
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     assert df.count() == spark.read.parquet(sf001 + "/order_items.parquet").count()
+
+
+def test_csv_to_bronze_reports_empty_and_missing_tables(spark, sf001, scratch):
+    landing = scratch + "/landing"
+    batch.extract_to_landing(spark, sf001, landing, ["sellers", "reasons"])
+    from lakeshop.sources.landing import write_csv
+    from lakeshop.sources.snapshot import read_table
+    write_csv(read_table(spark, sf001, "categories").limit(0), landing + "/categories")
+    got = {r.table_name: (r.loaded_rows, r.status) for r in batch.csv_to_bronze(
+        spark, landing, scratch + "/bronze", ["sellers", "reasons", "categories", "payments"]).collect()}
+    sellers = read_table(spark, sf001, "sellers").count()
+    assert got["sellers"] == (sellers, "ok")
+    assert got["categories"] == (0, "empty")
+    assert got["payments"] == (0, "failed")
