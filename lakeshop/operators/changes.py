@@ -70,14 +70,16 @@ def key_image_schema(tables: list[Table]) -> T.StructType:
     return T.StructType(list(seen.values()))
 
 
-def decode(raw: DataFrame, tables: list[Table] | None = None, keys_only: bool = False) -> DataFrame:
+def decode(raw: DataFrame, tables: list[Table] | None = None, keys_only: bool = False,
+           keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every message; keep the message id and add typed envelope fields.
 
     Output columns: topic, partition, offset, source_table, op, ts_ms,
     entity_key, before_key, after_key, wrapped, status, broker_time, before,
     after (images with source field names and JSON types), raw_value.
     With ``keys_only`` the images hold only the key fields, which is all that
-    routing, validation and counting need.
+    routing, validation and counting need.  Columns named in ``keep`` are
+    carried through unchanged.
 
     ``status`` is ``ok``, ``tombstone`` (NULL value), ``malformed`` (does not
     parse), ``null_key`` (the image has no key), ``key_change`` (an update
@@ -94,7 +96,7 @@ def decode(raw: DataFrame, tables: list[Table] | None = None, keys_only: bool =
     # (such as status = 'ok') cannot be pushed below a generator, so each value
     # is parsed once instead of once per field the filter reads.
     parsed = raw.select(
-        "topic", "partition", "offset", "value", "timestamp",
+        "topic", "partition", "offset", "value", "timestamp", *keep,
         source_table("topic").alias("source_table"), text.alias("raw_value"),
         F.explode(F.array(j)).alias("j"))
     wrapped = F.col("j.payload").isNotNull()
@@ -102,7 +104,7 @@ def decode(raw: DataFrame, tables: list[Table] | None = None, keys_only: bool =
         F.struct(F.col("j.before").alias("before"), F.col("j.after").alias("after"),
                  F.col("j.op").alias("op"), F.col("j.ts_ms").alias("ts_ms")))
     d = parsed.select(
-        "topic", "partition", "offset", "source_table", "raw_value", "value",
+        "topic", "partition", "offset", *keep, "source_table", "raw_value", "value",
         F.col("timestamp").alias("broker_time"),
         F.when(F.col("value").isNotNull(), wrapped).alias("wrapped"),
         F.col(f"j.{_CORRUPT}").alias("corrupt"),
@@ -214,8 +216,27 @@ def batch_counts(decoded: DataFrame) -> DataFrame:
         F.count_if(~status.isin("ok", "tombstone")).alias("rejects"))
 
 
-def archive_messages(archive: DataFrame) -> DataFrame:
+def archive_messages(archive: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages from the append-only archive, back in the broker's columns."""
     return archive.select("topic", "partition", "offset", F.col("key_text").cast("binary").alias("key"),
                           F.col("value_text").cast("binary").alias("value"),
-                          F.col("broker_time").alias("timestamp"))
+                          F.col("broker_time").alias("timestamp"), *keep)
+
+
+def batch_history(archive: DataFrame) -> DataFrame:
+    """What each stored micro-batch brought: per batch id, its messages, valid
+    inserts, updates and deletes, rejects, and the broker and event time spans."""
+    from ..functions.columns import millis_to_utc_ntz
+    decoded = decode(archive_messages(archive, keep=("batch_id",)), keys_only=True, keep=("batch_id",))
+    status, op = F.col("status"), F.col("op")
+    ok = status == "ok"
+    return decoded.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(ok & op.isin(*INSERT_OPS)).alias("inserts"),
+        F.count_if(ok & (op == "u")).alias("updates"),
+        F.count_if(ok & (op == "d")).alias("deletes"),
+        F.count_if(~status.isin("ok", "tombstone")).alias("rejects"),
+        F.min("broker_time").alias("first_broker_time"),
+        F.max("broker_time").alias("last_broker_time"),
+        millis_to_utc_ntz(F.min(F.when(ok, F.col("ts_ms")))).alias("first_event_time"),
+        millis_to_utc_ntz(F.max(F.when(ok, F.col("ts_ms")))).alias("last_event_time"))

@@ -268,3 +268,15 @@ SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
        "timestamp" AS broker_time, CAST(timezone('UTC', "timestamp") AS DATE) AS ingest_date,
        CAST(0 AS BIGINT) AS batch_id
 FROM change_events"""
+
+# Per archived micro-batch; drained from one file, everything is batch 0.
+CHANGE_HISTORY_BY_BATCH = _WITH + """
+SELECT CAST(0 AS BIGINT) AS batch_id, count(*) AS messages,
+       count(*) FILTER (WHERE status = 'ok' AND op IN ('c', 'r')) AS inserts,
+       count(*) FILTER (WHERE status = 'ok' AND op = 'u') AS updates,
+       count(*) FILTER (WHERE status = 'ok' AND op = 'd') AS deletes,
+       count(*) FILTER (WHERE status NOT IN ('ok', 'tombstone')) AS rejects,
+       min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time,
+       epoch_ms(min(ts_ms) FILTER (WHERE status = 'ok')) AS first_event_time,
+       epoch_ms(max(ts_ms) FILTER (WHERE status = 'ok')) AS last_event_time
+FROM msgs"""

@@ -247,6 +247,13 @@ def change_log_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive_table(spark, run_archive(spark, folder))
 
 
+def change_history_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """What each micro-batch of the archive stream stored: messages, valid
+    inserts, updates and deletes, rejects, and its broker and event time spans."""
+    from ..operators.changes import batch_history
+    return batch_history(archive_table(spark, run_archive(spark, folder)))
+
+
 def run_decoder(spark: SparkSession, folder: str, run_dir: str | None = None,
                 stream: DataFrame | None = None) -> J.StreamPaths:
     paths = J.StreamPaths(run_dir or new_run_dir(spark, "decoded"))

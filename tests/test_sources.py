@@ -92,3 +92,17 @@ def test_history_options(spark):
     full = history_rows(decoded, dim, include_inserts=True, skip_unchanged=True).orderBy("offset").collect()
     assert [(r.change_type, r.customer_name) for r in full] == \
         [("INSERT", "A"), ("UPDATE", "A"), ("DELETE", "B")]
+
+
+def test_change_history_by_batch(spark, sf001, scratch):
+    from lakeshop.operators.changes import batch_history
+    files = _split(spark, sf001, os.path.join(scratch, "in"), 3, "range")
+    archive = streams.run_archive(spark, sf001, run_dir=os.path.join(scratch, "arch"),
+                                  stream=_stream_of(spark, files))
+    hist = batch_history(streams.archive_table(spark, archive)).orderBy("batch_id").collect()
+    assert [r.batch_id for r in hist] == [0, 1, 2]
+    decoded = changes.decoded_change_events(spark, sf001)
+    assert sum(r.messages for r in hist) == decoded.count()
+    ok = decoded.where(F.col("status") == "ok")
+    assert sum(r.updates for r in hist) == ok.where(F.col("op") == "u").count()
+    assert sum(r.rejects for r in hist) == decoded.where(~F.col("status").isin("ok", "tombstone")).count()
