@@ -1,0 +1 @@
+"""Column expressions and exact global ranks built from Spark built-ins."""

@@ -1,0 +1 @@
+"""Runnable jobs of (spark, data folder), and reference SQL for their results."""

@@ -1,0 +1 @@
+"""Reading and writing: lake tables, change messages, landing CSV and JDBC."""
