@@ -280,3 +280,19 @@ SELECT CAST(0 AS BIGINT) AS batch_id, count(*) AS messages,
        epoch_ms(min(ts_ms) FILTER (WHERE status = 'ok')) AS first_event_time,
        epoch_ms(max(ts_ms) FILTER (WHERE status = 'ok')) AS last_event_time
 FROM msgs"""
+
+# Messages as delivered, copies included: what a micro-batch receives.
+_DELIVERED = _WITH.replace('SELECT DISTINCT ON (topic, "partition", "offset") topic', "SELECT topic", 1)
+
+# Drained from one file, the Orders mirror runs one batch: its message counts,
+# the snapshot's rows before it and the mirror's rows after it.
+MIRROR_BATCH_REPORT = _DELIVERED + f"""
+SELECT CAST(0 AS BIGINT) AS batch_id, count(*) AS messages,
+       count(*) FILTER (WHERE status = 'ok' AND op IN ('c', 'r')) AS inserts,
+       count(*) FILTER (WHERE status = 'ok' AND op = 'u') AS updates,
+       count(*) FILTER (WHERE status = 'ok' AND op = 'd') AS deletes,
+       count(*) FILTER (WHERE status = 'tombstone') AS tombstones,
+       count(*) FILTER (WHERE status NOT IN ('ok', 'tombstone')) AS rejects,
+       (SELECT count(*) FROM shop_orders) AS rows_before,
+       (SELECT count(*) FROM ({MIRROR_ORDERS}) m) AS rows_after
+FROM msgs WHERE source_table = 'Orders'"""
