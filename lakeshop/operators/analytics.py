@@ -246,20 +246,27 @@ def cancellation_rate(lines: DataFrame) -> DataFrame:
 
 def seller_segments(sales: DataFrame, lines: DataFrame, risk_rate: float = 0.03,
                     top_rate: float = 0.015, top_percentile: float = 0.90,
-                    premium_percentile: float = 0.50, low_percentile: float = 0.25) -> DataFrame:
+                    premium_percentile: float = 0.50, low_percentile: float = 0.25,
+                    checkpoint_features: bool = True) -> DataFrame:
     """Top, Premium, Risk or Unclassified per seller with sales; first match wins.
 
     Risk: return rate above ``risk_rate``, or low revenue standing with a
     falling trend and above-median instability.  Top: high standing, rising,
     return rate under ``top_rate``.  Premium: at least median standing and a
     return rate within ``risk_rate``.  A NULL satisfies no condition.
+
+    The per-seller features (one row per seller) are checkpointed to the
+    session's checkpoint folder, so the classification and the median read
+    them once instead of recomputing the sales joins for each.
     """
     pct = seller_revenue_percentile(sales).select("seller_id", "percentile")
     trend = seller_order_trend(sales).select("seller_id", "slope")
     stab = seller_revenue_stability(sales).select("seller_id", "instability")
     rate = return_rate(lines).select("seller_id", "return_rate")
     base = pct.join(trend, "seller_id").join(stab, "seller_id").join(rate, "seller_id", "left")
-    median = exact_median(stab, "instability")
+    if checkpoint_features:
+        base = base.checkpoint()
+    median = exact_median(base, "instability")
     p, s, i, r = (F.col(c) for c in ("percentile", "slope", "instability", "return_rate"))
     is_risk = F.coalesce(r > risk_rate, F.lit(False)) | F.coalesce(
         (p < low_percentile) & (s < 0) & (i > median), F.lit(False))

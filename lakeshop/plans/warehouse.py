@@ -2,8 +2,10 @@
 
 Each job takes a session and the folder holding the tables, reads what it
 needs under the declared schemas and returns a DataFrame; nothing is
-collected.  Parameters that shape a result (top n, grain, cut-offs) are
-keyword arguments with the documented defaults.
+collected.  Only ``seller_segments`` runs work up front: it checkpoints its
+small per-seller feature table to the session's checkpoint folder.
+Parameters that shape a result (top n, grain, cut-offs) are keyword
+arguments with the documented defaults.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics as A
 from ..operators import star as S
+from ..session import work_dir
 from ..sources.snapshot import read_table
 
 
@@ -135,6 +138,7 @@ def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_segments(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
     return A.seller_segments(_sales(spark, folder), _lines(spark, folder))
 
 
