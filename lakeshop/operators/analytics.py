@@ -287,17 +287,21 @@ def _customer_orders(sales: DataFrame) -> DataFrame:
                  F.max("order_created_at").alias("last_order")))
 
 
-def loyal_customers(sales: DataFrame, cut: float = 0.80) -> DataFrame:
+def loyal_customers(sales: DataFrame, cut: float = 0.80, checkpoint_features: bool = True) -> DataFrame:
     """Paid orders, spend and mean days between orders per customer; loyal when
     both the orders and the spend percent ranks reach ``cut``.
 
-    ``sales`` must carry ``order_created_at``.
+    ``sales`` must carry ``order_created_at``.  The per-customer table is
+    checkpointed to the session's checkpoint folder, so the two ranks read it
+    instead of recomputing the sales joins.
     """
     per = _customer_orders(sales)
     span = F.timestamp_diff("MICROSECOND", "first_order", "last_order").cast("double") / 86_400_000_000
     per = per.withColumn(
         "mean_days_between",
         F.when(F.col("orders") > 1, span / (F.col("orders") - 1).cast("double")))
+    if checkpoint_features:
+        per = per.checkpoint()
     ranked = with_percent_rank(with_percent_rank(per, "orders", "pr_orders"), "spend", "pr_spend")
     loyal = (F.col("pr_orders") >= cut) & (F.col("pr_spend") >= cut)
     return ranked.select("customer_id", "orders", "spend", "mean_days_between",

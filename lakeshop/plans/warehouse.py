@@ -2,8 +2,9 @@
 
 Each job takes a session and the folder holding the tables, reads what it
 needs under the declared schemas and returns a DataFrame; nothing is
-collected.  Only ``seller_segments`` runs work up front: it checkpoints its
-small per-seller feature table to the session's checkpoint folder.
+collected.  Only ``seller_segments`` and ``loyal_customers`` run work up
+front: they checkpoint their per-seller or per-customer tables to the
+session's checkpoint folder.
 Parameters that shape a result (top n, grain, cut-offs) are keyword
 arguments with the documented defaults.
 """
@@ -143,6 +144,7 @@ def seller_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loyal_customers(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
     return A.loyal_customers(_sales(spark, folder, with_order_time=True))
 
 
