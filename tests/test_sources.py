@@ -106,3 +106,11 @@ def test_change_history_by_batch(spark, sf001, scratch):
     ok = decoded.where(F.col("status") == "ok")
     assert sum(r.updates for r in hist) == ok.where(F.col("op") == "u").count()
     assert sum(r.rejects for r in hist) == decoded.where(~F.col("status").isin("ok", "tombstone")).count()
+
+
+def test_work_folder_comes_from_the_session(spark):
+    from lakeshop.session import new_run_dir, work_dir
+    folder = work_dir(spark)
+    assert folder == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+    assert a != b and a.startswith(folder + "/job/") and b.startswith(folder + "/job/")
