@@ -111,6 +111,7 @@ def test_change_history_by_batch(spark, sf001, scratch):
 def test_work_folder_comes_from_the_session(spark):
     from lakeshop.session import new_run_dir, work_dir
     folder = work_dir(spark)
-    assert folder == spark.sparkContext.getCheckpointDir().rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    assert folder == (named or spark.sparkContext.getCheckpointDir()).rstrip("/")
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(folder + "/job/") and b.startswith(folder + "/job/")
