@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm import bpe, token_store
+from lakeshop.llm import bpe, licences, mixing, quality, token_store
 from lakeshop.llm import token_counts as counts
 from lakeshop.llm.vocabulary import tokenizer_file
 from lakeshop.session import new_run_dir
@@ -34,3 +34,22 @@ def byte_pair_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary = tokenizer_file(WORD_LEVEL)
     coded = bpe.decode(bpe.encode(docs, vocabulary, keep_text=False), vocabulary)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it reads like the trusted ones."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return quality.judge(docs, model, keep_text=False)
+
+
+def stated_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return licences.scan_licences(docs, licences.known_licences(spark))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that a mix by source weights takes of each document."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text")
+    return mixing.plan_mix(docs).select("doc_id", "size", "source_size", "target", "taken")

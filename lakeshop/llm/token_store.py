@@ -35,7 +35,7 @@ BLOCK_BYTES = 1 << 20
 LEVEL = 3
 
 # White space beyond ASCII, which can take part in tokens across words.
-WIDE_SPACES = "[\x85\xa0  -     　]"
+WIDE_SPACES = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 BLOCKS = """part int, block int, first_id long, last_id long, n_tokens long, dictionary_hash string, doc_ids array<long>,
             starts array<long>, counts array<long>, ends array<long>, frames binary"""
