@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm import bpe, licences, mixing, quality, token_store
+from lakeshop.llm import bpe, jaccard, licences, mixing, quality, token_store
 from lakeshop.llm import token_counts as counts
 from lakeshop.llm.vocabulary import tokenizer_file
 from lakeshop.session import new_run_dir
@@ -53,3 +53,8 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix by source weights takes of each document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text")
     return mixing.plan_mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the group of documents that it shares most of its word shingles with."""
+    return jaccard.join_similar(spark.read.parquet(f"{sf_dir}/documents.parquet"))
