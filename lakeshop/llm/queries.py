@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm import bpe, jaccard, licences, mixing, quality, token_store
+from lakeshop.llm import bpe, jaccard, licences, line_dedup, main_text, mixing, quality, token_store, vector_search
 from lakeshop.llm import token_counts as counts
 from lakeshop.llm.vocabulary import tokenizer_file
 from lakeshop.session import new_run_dir
@@ -58,3 +58,20 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the group of documents that it shares most of its word shingles with."""
     return jaccard.join_similar(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html")
+    return main_text.extract(pages, main_text.fit(pages))
+
+
+def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, or nearly has, already."""
+    return line_dedup.drop_repeated_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
