@@ -22,7 +22,9 @@ SPELLINGS = {
     r"\bnon commercial\b": "noncommercial",
     r"\b(?<=v[0-9]) 0\b": "",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}(©]*(copyright\b|\(c\)|©).*$"
+# Spellings only matter in texts that speak of a licence.
+SPEAKS_OF_LICENCE = r"licen[cs]e|permission|\bcc\b|creative commons"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}(©\n]*(copyright\b|\(c\)|©).*$"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -46,18 +48,29 @@ KNOWN = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """The canonical form of a text; empty if only copyright lines and punctuation are left."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text in lower case, without copyright lines and punctuation."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+    return F.transform(F.split(plain, "\n"), F.trim)
+
+
+def spelled(plain: Column) -> Column:
+    """A text of canonical lines with one spelling for equivalent words."""
+    one = plain
     for pattern, spelling in SPELLINGS.items():
-        plain = F.regexp_replace(plain, pattern, spelling)
-    return F.trim(F.regexp_replace(plain, " +", " "))
+        one = F.regexp_replace(one, pattern, spelling)
+    return F.when(plain.rlike(SPEAKS_OF_LICENCE), F.trim(F.regexp_replace(one, " +", " "))).otherwise(plain)
+
+
+def whole(lines: Column) -> Column:
+    """The canonical lines of a text as one."""
+    return F.array_join(F.filter(lines, lambda x: x != ""), " ")
 
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
     """Licence identifiers by digest: columns licence, digest."""
     known = spark.createDataFrame(texts, "licence string, text string")
-    return known.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).dropDuplicates(["digest"])
+    return known.select("licence", F.sha2(spelled(whole(canonical_lines(F.col("text")))), 256).alias("digest")).dropDuplicates(["digest"])
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -68,8 +81,11 @@ def scan_licences(docs: DataFrame, known: DataFrame, id: str = "doc_id", text: s
     with equal ids count as one document. `known` is a list of licences, small
     enough to send to every task.
     """
-    units = F.explode(F.concat(F.array(F.struct(F.col(text).alias("text"), F.lit(True).alias("whole"))), F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("text"), F.lit(False).alias("whole")))))
-    found = docs.select(F.col(id), units.alias("unit")).select(id, "unit.whole", F.sha2(canonical(F.col("unit.text")), 256).alias("digest")).join(F.broadcast(known), "digest")
+    lines = docs.select(F.col(id), canonical_lines(F.col(text)).alias("lines"))
+    unit = lambda x, entire: F.struct(x.alias("text"), F.lit(entire).alias("whole"))
+    units = F.concat(F.array(unit(whole(F.col("lines")), True)), F.transform("lines", lambda x: unit(x, False)))
+    stands = lines.select(id, F.explode(units).alias("unit")).select(id, "unit.whole", F.sha2(spelled(F.col("unit.text")), 256).alias("digest"))
+    found = stands.join(F.broadcast(known), "digest")
     stated = found.groupBy(id).agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text"))
     every = docs.select(id).distinct().join(stated, id, "left")
     return every.select(id, F.coalesce("licences", F.array().cast("array<string>")).alias("licences"), F.coalesce("whole_text", F.lit(False)).alias("whole_text"))

@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,7 +53,7 @@ def _encoder(vocabulary: str) -> WordIds:
 
 def _encode(vocabulary: str, texts: pa.Array) -> Iterator[np.ndarray]:
     """The ids of each text, as the library gives them for the whole text."""
-    whole = pa.compute.match_substring_regex(texts, WIDE_SPACES).fill_null(False).to_numpy(zero_copy_only=False)
+    whole = pc.match_substring_regex(texts, WIDE_SPACES).fill_null(False).to_numpy(zero_copy_only=False)
     for first, data, offsets in slices(texts):
         ids, ends = _encoder(vocabulary)(data, offsets)
         for i in range(len(offsets) - 1):
@@ -159,7 +160,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for row in range(len(batch)):
                 base, doc_ids, starts, counts, ends, frames, used = (c[row] for c in batch.columns)
                 ids = [x.astype("<u4").tobytes() for x in read(frames.as_buffer().to_pybytes(), ends.as_py(), used.as_py())]
-                yield pa.RecordBatch.from_arrays([doc_ids.values, pa.compute.add(starts.values, base), counts.values, pa.array(ids, pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays([doc_ids.values, pc.add(starts.values, base), counts.values, pa.array(ids, pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])
 
     blocks = spark.read.parquet(f"{path}/blocks").join(spark.read.parquet(f"{path}/parts"), "part")
     return blocks.select("part_start", "doc_ids", "starts", "counts", "ends", "frames", "dictionary_hash").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
