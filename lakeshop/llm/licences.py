@@ -51,7 +51,7 @@ KNOWN = [
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in lower case, without copyright lines and punctuation."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
-    return F.transform(F.split(plain, "\n"), F.trim)
+    return F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
 
 
 def spelled(plain: Column) -> Column:
