@@ -92,7 +92,7 @@ def _sampled_shingles(docs: DataFrame, text: str, buckets: int) -> DataFrame:
 
 
 def _shared(key: tuple, table: pa.Table) -> pa.Table:
-    """The shingles of a bucket that two sets or more have: per set, these and the number of sets that have them."""
+    """The shingles of a bucket that two sets or more have, with the number of these sets, packed by range of set ids."""
     column = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
     sets, counts, hashes = column("sets", np.int64), column("counts", np.int32).astype(np.int64), column("hashes", np.uint64)
     _, first = np.unique(sets, return_index=True)
@@ -101,23 +101,32 @@ def _shared(key: tuple, table: pa.Table) -> pa.Table:
     _, place, often = np.unique(hashes, return_inverse=True, return_counts=True)
     kept = often[place] > 1
     owner, hashes, often = owner[kept], hashes[kept], often[place][kept]
-    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-    ends = np.append(cuts, len(owner)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x.view(np.int64))) for x in (hashes, often)]
-    info = [pa.array(x[owner[cuts]]) for x in (sets, column("sizes", np.int64), column("sampled", np.int64))]
-    return pa.Table.from_arrays([*info, *lists], names=["set_id", "size", "sampled", "hashes", "often"])
+    part = sets.view(np.uint64)[owner] >> np.uint64(32)
+    part = (part * np.uint64(table.column("buckets")[0].as_py()) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    rows = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+    columns = [sets[owner], column("sizes", np.int64)[owner], column("sampled", np.int64)[owner], hashes, often]
+    return pa.table([pa.array([int(part[r[0]]) for r in rows], pa.int64()), *(pa.array([x[r].tobytes() for r in rows], pa.binary()) for x in columns)], names=["part", "sets", "sizes", "sampled", "hashes", "often"])
+
+
+def _keys(key: tuple, table: pa.Table) -> pa.Table:
+    """The keys of the sets of one part that may have partners: their rarest shared shingles."""
+    sets, sizes, sampled, hashes, often = (np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column(c)]) for c in ("sets", "sizes", "sampled", "hashes", "often"))
+    order = np.lexsort([hashes, often, sets])
+    sets, sizes, sampled, hashes = sets[order], sizes[order], sampled[order], hashes[order]
+    begins = np.flatnonzero(np.concatenate([[True], sets[1:] != sets[:-1]]))
+    found = np.diff(begins, append=len(sets))
+    # Of a set's sampled shingles, a partner lacks `spare` at most, so one of any spare + 1 is shared with it.
+    spare = sizes[begins] // 4 - (sampled[begins] - found)
+    rarest = np.arange(len(sets)) - np.repeat(begins, found) <= np.repeat(spare, found)
+    return pa.table({"set_id": sets[rarest], "key": hashes[rarest]})
 
 
-def _families(shared: DataFrame) -> DataFrame:
+def _families(keys: DataFrame) -> DataFrame:
     """Sets that may have partners, with their family: columns set_id, family."""
-    whole = shared.groupBy("set_id").agg(F.first("size").alias("size"), F.first("sampled").alias("sampled"), F.flatten(F.collect_list(F.arrays_zip(F.col("often"), F.col("hashes")))).alias("found"))
-    # Of a set's sampled shingles, a partner lacks `spare` at most, so one of any spare + 1 is shared with it.
-    spare = F.floor(F.col("size") / 4) - (F.col("sampled") - F.size("found"))
-    rarest = F.slice(F.array_sort("found"), F.lit(1), (spare + 1).cast("int"))
-    keys = whole.where(spare >= 0).select("set_id", F.explode(rarest).alias("key")).select("set_id", F.col("key.hashes").alias("key")).checkpoint()
     leaders = keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
     edges = keys.join(leaders, "key").where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
-    return components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    return components(edges.distinct().checkpoint()).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
 
 def link(sets: list[np.ndarray]) -> np.ndarray:
@@ -191,9 +200,12 @@ def join_similar(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("size"))
     total = classes.agg(F.sum("size")).first()[0] or 0
 
-    packed = _sampled_shingles(texts, "text", total // 2 // BUCKET_SHINGLES + 1)
-    shared = packed.groupBy("bucket").applyInArrow(_shared, "set_id long, size long, sampled long, hashes array<long>, often array<long>")
-    families = _families(shared)
+    buckets = total // 2 // BUCKET_SHINGLES + 1
+    packed = _sampled_shingles(texts, "text", buckets).withColumn("buckets", F.lit(buckets))
+    shared = packed.groupBy("bucket").applyInArrow(_shared, "part long, sets binary, sizes binary, sampled binary, hashes binary, often binary")
+    keys = shared.groupBy("part").applyInArrow(_keys, "set_id long, key long")
+    keys.write.parquet(f"{folder}/keys")
+    families = _families(spark.read.parquet(f"{folder}/keys"))
 
     # A family too large for one task is cut into tiles; each pair of tiles is searched by a task of its own.
     tiles = families.groupBy("family").agg(F.ceil(F.count("*") / TILE_SETS).alias("tiles"))
