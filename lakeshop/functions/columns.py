@@ -15,18 +15,18 @@ _NEGATIVE_HEX_LEADS = ["8", "9", "A", "B", "C", "D", "E", "F"]
 def base64_decimal(col: Column | str, scale: int = 2) -> Column:
     """Base64 text of a big-endian two's-complement unscaled integer to a decimal.
 
-    ``AeA=`` is 4.80 and ``/w==`` is -0.01 at scale 2.  Up to eight bytes are
-    decoded (which covers decimal(18,2)); longer or invalid text gives NULL.
+    ``AeA=`` is 4.80 and ``/w==`` is -0.01 at scale 2.  Leading bytes that only
+    repeat the sign don't count; what doesn't fit decimal(18,2) gives NULL.
     The sign is extended to 64 bits before ``conv`` reads it as signed.
     """
     col = F.col(col) if isinstance(col, str) else col
-    hexed = F.hex(F.try_to_binary(col, F.lit("base64")))
+    hexed = F.regexp_replace(F.hex(F.try_to_binary(col, F.lit("base64"))), "^(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))", "")
     negative = F.substring(hexed, 1, 1).isin(_NEGATIVE_HEX_LEADS)
     padded = F.when(negative, F.lpad(hexed, 16, "F")).otherwise(F.lpad(hexed, 16, "0"))
     signed = F.conv(padded, 16, -10)
     fits = (F.length(hexed) <= 16) & (F.length(hexed) > 0)
     unscaled = F.when(fits, signed.cast("decimal(20,0)"))
-    return (unscaled / F.lit(10 ** scale)).cast(f"decimal(18,{scale})")
+    return (unscaled / F.lit(10 ** scale)).try_cast(f"decimal(18,{scale})")
 
 
 def utc_text_to_ntz(col: Column | str) -> Column:

@@ -105,7 +105,8 @@ def top_seller_mix(sales: DataFrame, sellers: DataFrame, by: str = "category", n
     share of the seller's revenue.  A NULL category is its own group."""
     group_col = {"category": "category_id", "product": "product_id"}[by]
     top = top_sellers(sales, sellers, n).select("seller_id")
-    per = (sales.join(F.broadcast(top), "seller_id", "left_semi")
+    top = F.broadcast(top.withColumnRenamed("seller_id", "top_seller"))
+    per = (sales.join(top, F.col("seller_id").eqNullSafe(F.col("top_seller")), "left_semi")
            .groupBy("seller_id", F.col(group_col).alias("group_id"))
            .agg(money(F.sum("revenue")).alias("revenue"),
                 F.sum("quantity").cast("bigint").alias("units")))
@@ -263,7 +264,10 @@ def seller_segments(sales: DataFrame, lines: DataFrame, risk_rate: float = 0.03,
     trend = seller_order_trend(sales).select("seller_id", "slope")
     stab = seller_revenue_stability(sales).select("seller_id", "instability")
     rate = return_rate(lines).select("seller_id", "return_rate")
-    base = pct.join(trend, "seller_id").join(stab, "seller_id").join(rate, "seller_id", "left")
+    base = pct
+    for feature, how in ((trend, "inner"), (stab, "inner"), (rate, "left")):
+        other = feature.withColumnRenamed("seller_id", "other_seller")
+        base = base.join(other, F.col("seller_id").eqNullSafe(F.col("other_seller")), how).drop("other_seller")
     if checkpoint_features:
         base = base.checkpoint()
     median = exact_median(base, "instability")

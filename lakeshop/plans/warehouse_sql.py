@@ -105,7 +105,7 @@ FROM top t LEFT JOIN sellers s ON s.seller_id = t.seller_id WHERE t.rank <= 10""
 TOP_SELLER_MIX = _SELLER_TOTALS + """,
 per AS (SELECT seller_id, category_id AS group_id, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue,
                CAST(sum(quantity) AS BIGINT) AS units
-        FROM sales WHERE seller_id IN (SELECT seller_id FROM top WHERE rank <= 10)
+        FROM sales s WHERE EXISTS (SELECT 1 FROM top t WHERE t.rank <= 10 AND t.seller_id IS NOT DISTINCT FROM s.seller_id)
         GROUP BY seller_id, category_id)
 SELECT seller_id, group_id, revenue, units,
        CASE WHEN sum(revenue) OVER (PARTITION BY seller_id) <> 0
@@ -192,8 +192,8 @@ rr AS (SELECT seller_id, CASE WHEN count(*) FILTER (WHERE status_id = 3) > 0
        FROM so GROUP BY seller_id),
 med AS (SELECT median(instability) AS m FROM stab),
 base AS (SELECT p.seller_id, p.percentile, t.slope, s.instability, r.return_rate
-         FROM pct p JOIN trend t USING (seller_id) JOIN stab s USING (seller_id)
-         LEFT JOIN rr r USING (seller_id))
+         FROM pct p JOIN trend t ON p.seller_id IS NOT DISTINCT FROM t.seller_id JOIN stab s ON p.seller_id IS NOT DISTINCT FROM s.seller_id
+         LEFT JOIN rr r ON p.seller_id IS NOT DISTINCT FROM r.seller_id)
 SELECT seller_id, percentile, slope, instability, return_rate,
        CASE WHEN coalesce(return_rate > 0.03, false)
                  OR coalesce(percentile < 0.25 AND slope < 0 AND instability > (SELECT m FROM med), false)

@@ -26,8 +26,9 @@ CSV_OPTIONS = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"'
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
 
-_FIELD = '"((?:[^"]|"")*)"'
-_VALID_RECORD = '^"(?:[^"]|"")*"(?:,"(?:[^"]|"")*")*$'
+# Possessive repeats keep no way back, so a field may be as long as it likes.
+_FIELD = '"([^"]*+(?:""[^"]*+)*+)"'
+_VALID_RECORD = '^"[^"]*+(?:""[^"]*+)*+"(?:,"[^"]*+(?:""[^"]*+)*+")*+$'
 
 # The quoted text that exports of the source database use for a missing value.
 SOURCE_NULL = "NULL"

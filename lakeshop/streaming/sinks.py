@@ -84,9 +84,15 @@ def append_once(rows: DataFrame, root: str, id_cols: list[str], date_col: str,
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fresh = rows.repartitionByRange(parts, *keys).dropDuplicates(keys)
     if path_exists(spark, root):
-        prior = (spark.read.parquet(root).where(F.col(BATCH_COL) < batch_id)
-                 .select(*id_cols, date_col))
-        fresh = fresh.join(prior, id_cols + [date_col], "left_anti")
+        # A declared schema: earlier batches may have left no files. The dates of
+        # this batch limit the scan to the partitions that can hold its ids.
+        stored = rows.select(*id_cols, date_col).withColumn(BATCH_COL, F.lit(0).cast("long")).schema
+        first, last = rows.agg(F.min(date_col), F.max(date_col)).first()
+        near = F.col(date_col).isNull() | F.col(date_col).between(F.lit(first), F.lit(last))
+        prior = spark.read.schema(stored).parquet(root).where((F.col(BATCH_COL) < batch_id) & near)
+        prior = prior.select(*(F.col(c).alias(f"stored_{c}") for c in keys))
+        same = [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in keys]
+        fresh = fresh.join(prior, same, "left_anti")
     (fresh.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col, BATCH_COL).parquet(root))
@@ -98,4 +104,4 @@ def read_log(spark: SparkSession, root: str, schema_ddl: str | None = None) -> D
         if schema_ddl is None:
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema_ddl)
-    return spark.read.parquet(root)
+    return (spark.read.schema(schema_ddl) if schema_ddl else spark.read).parquet(root)
