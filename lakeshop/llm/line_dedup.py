@@ -203,6 +203,7 @@ def _all_lines(batches: Iterator[pa.RecordBatch], content: bool) -> Iterator[pa.
 def _verified(key: tuple, table: pa.Table) -> pa.Table:
     """The lines of a family, or part of it, that nearly repeat an earlier one."""
     table = table.sort_by([("first_id", "ascending"), ("first_number", "ascending"), ("line", "ascending")])
+    table = table.take(np.sort(np.unique(table.column("line").to_numpy(), return_index=True)[1]))  # documents may be repeated
     return pa.table({"line": table.column("line").filter(pa.array(repeats([x.as_py() for x in table.column("content")])))})
 
 
@@ -236,7 +237,7 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     pairs = F.filter(pairs, lambda p: (p.i < p.j) | (F.col("tiles") == 1))
     members = families.join(tiles, "family").join(firsts, "line").select("line", "first", "family", F.explode(pairs).alias("pair"))
     contents = texts.mapInArrow(lambda x: _all_lines(x, True), f"id {kind}, number long, line long, content binary")
-    placed = contents.select(F.struct("id", "number").alias("first"), "line", "content").dropDuplicates(["first"])
+    placed = contents.select(F.struct("id", "number").alias("first"), "line", "content")
     near = members.join(placed, ["line", "first"]).select("family", "pair", "line", F.col("first.id").alias("first_id"), F.col("first.number").alias("first_number"), "content")
     repeated = near.groupBy("family", "pair").applyInArrow(_verified, "line long").distinct()
 
