@@ -14,9 +14,11 @@ def components(edges: DataFrame) -> DataFrame:
     In every round each node joins the lowest of its neighbours and itself, in
     the order of their hashes, and the edges are renamed accordingly. Those within
     a merged node vanish, so the graph shrinks by a constant factor a round on
-    average, long chains included. Edges and names are checkpointed.
+    average, long chains included. Edges and names are checkpointed, so what
+    gives the edges runs once.
     """
     work_dir(edges.sparkSession)  # sets the checkpoint folder of local sessions
+    edges = edges.select("a", "b").checkpoint()  # a frame of its own, so that Spark can drop its shuffles
     left = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     names = edges.select("a").union(edges.select("b")).distinct().select(F.col("a").alias("node"), F.col("a").alias("name")).checkpoint()
     order = F.xxhash64

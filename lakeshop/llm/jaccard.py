@@ -126,7 +126,7 @@ def _families(keys: DataFrame) -> DataFrame:
     """Sets that may have partners, with their family: columns set_id, family."""
     leaders = keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
     edges = keys.join(leaders, "key").where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
-    return components(edges.distinct().checkpoint()).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    return components(edges.distinct()).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
 
 def link(sets: list[np.ndarray]) -> np.ndarray:
