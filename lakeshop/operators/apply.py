@@ -75,27 +75,16 @@ def merge_states(states: DataFrame) -> DataFrame:
             .select(*STATE_COLUMNS))
 
 
-# Keys a batch may touch before its merge falls back from a broadcast of the
-# touched keys to a full shuffle of the state (about 40 MB of keys).
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def merge_into(state: DataFrame, batch_states: DataFrame,
-               max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def merge_into(state: DataFrame, batch_states: DataFrame) -> DataFrame:
     """Merge a batch's states into a stored state table.
 
-    Only keys the batch touches can change.  When their number, counted on
-    the batch, is within ``max_broadcast_keys``, the keys are broadcast: rows
-    of untouched keys pass through a map-side anti join without a shuffle and
-    only the touched keys are merged.  Beyond that bound the whole state is
-    merged by key.  Both ways give the same rows.
+    Only keys that the batch touches can change, so rows of other keys pass
+    through an anti join.  Spark broadcasts the touched keys when they are few,
+    and then only the rows to merge are shuffled.
     """
     keys = batch_states.select("key").where(F.col("key").isNotNull()).distinct()
-    if keys.count() > max_broadcast_keys:
-        return merge_states(state.unionByName(batch_states))
-    touched = F.broadcast(keys)
-    untouched = state.join(touched, "key", "left_anti")
-    changed = merge_states(state.join(touched, "key", "left_semi").unionByName(batch_states))
+    untouched = state.join(keys, "key", "left_anti")
+    changed = merge_states(state.join(keys, "key", "left_semi").unionByName(batch_states))
     return untouched.unionByName(changed.select(*state.columns))
 
 

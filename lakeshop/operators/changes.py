@@ -91,6 +91,10 @@ def decode(raw: DataFrame, tables: list[Table] | None = None, keys_only: bool =
     else:
         image = union_image_schema(tables) if len(tables) > 1 else tables[0].image_schema()
     text = F.col("value").cast("string")
+    # The corrupt field is also set where only a field has another type; such a
+    # value still parses, so the text itself decides, and only in these cases.
+    broken = (F.col("j").isNull() | ~F.ltrim("raw_value").startswith("{")
+              | (F.col(f"j.{_CORRUPT}").isNotNull() & F.try_parse_json("raw_value").isNull()))
     j = F.from_json(text, envelope_schema(image), {"columnNameOfCorruptRecord": _CORRUPT})
     # The parse sits in a one-row generator: filters on fields derived from it
     # (such as status = 'ok') cannot be pushed below a generator, so each value
@@ -107,21 +111,19 @@ def decode(raw: DataFrame, tables: list[Table] | None = None, keys_only: bool =
         "topic", "partition", "offset", *keep, "source_table", "raw_value", "value",
         F.col("timestamp").alias("broker_time"),
         F.when(F.col("value").isNotNull(), wrapped).alias("wrapped"),
-        F.col(f"j.{_CORRUPT}").alias("corrupt"),
-        env.alias("env"))
+        broken.alias("broken"), env.alias("env"))
+    d = d.withColumn("env", F.when(~F.col("broken"), F.col("env")))
     d = d.select("*", F.col("env.op").alias("op"), F.col("env.ts_ms").alias("ts_ms"),
                  F.col("env.before").alias("before"), F.col("env.after").alias("after")).drop("env")
     d = d.withColumn("before_key", _key_of(tables, "before")) \
          .withColumn("after_key", _key_of(tables, "after"))
     key = F.when(F.col("op") == "d", F.col("before_key")).otherwise(
         F.coalesce("after_key", "before_key"))
-    # Malformed: nothing of the envelope could be read (not JSON, cut off, or
-    # not an object).  A field of the wrong type reads as NULL instead, so the
-    # result does not depend on how many image fields the schema declares.
-    malformed = (F.col("op").isNull() & F.col("ts_ms").isNull()
-                 & F.col("before").isNull() & F.col("after").isNull())
+    # Malformed: not JSON, cut off, or not an object.  A field of the wrong type
+    # reads as NULL instead, so the result does not depend on how many image
+    # fields the schema declares.
     status = (F.when(F.col("value").isNull(), "tombstone")
-              .when(malformed, "malformed")
+              .when(F.col("broken"), "malformed")
               .when(F.col("entity_key").isNull(), "null_key")
               .when((F.col("op") == "u") & ~F.col("before_key").eqNullSafe(F.col("after_key")),
                     "key_change")
@@ -131,7 +133,7 @@ def decode(raw: DataFrame, tables: list[Table] | None = None, keys_only: bool =
     return (d.withColumn("entity_key", F.when(F.col("source_table").isin(*known), key))
              .withColumn("status", status)
              .withColumn("wrapped", F.when(F.col("status") != "malformed", F.col("wrapped")))
-             .drop("corrupt", "value"))
+             .drop("broken", "value"))
 
 
 def valid(decoded: DataFrame) -> DataFrame:
@@ -225,7 +227,8 @@ def archive_messages(archive: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 def batch_history(archive: DataFrame) -> DataFrame:
     """What each stored micro-batch brought: per batch id, its messages, valid
-    inserts, updates and deletes, rejects, and the broker and event time spans."""
+    inserts, updates and deletes, rejects of the warehouse tables, and the broker
+    and event time spans."""
     from ..functions.columns import millis_to_utc_ntz
     decoded = decode(archive_messages(archive, keep=("batch_id",)), keys_only=True, keep=("batch_id",))
     status, op = F.col("status"), F.col("op")
@@ -235,7 +238,7 @@ def batch_history(archive: DataFrame) -> DataFrame:
         F.count_if(ok & op.isin(*INSERT_OPS)).alias("inserts"),
         F.count_if(ok & (op == "u")).alias("updates"),
         F.count_if(ok & (op == "d")).alias("deletes"),
-        F.count_if(~status.isin("ok", "tombstone")).alias("rejects"),
+        F.count_if(F.col("source_table").isin(*STREAMED_TABLES) & ~status.isin("ok", "tombstone")).alias("rejects"),
         F.min("broker_time").alias("first_broker_time"),
         F.max("broker_time").alias("last_broker_time"),
         millis_to_utc_ntz(F.min(F.when(ok, F.col("ts_ms")))).alias("first_event_time"),

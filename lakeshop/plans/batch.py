@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from ..operators import quality as Q
 from ..operators import star as S
 from ..session import new_run_dir
-from ..sources.jdbc import write_jdbc
+from ..sources.jdbc import row_count_jdbc, write_jdbc
 from ..sources.landing import parse_records, read_csv, source_of, write_csv
-from ..sources.snapshot import conform, read_table
+from ..sources.snapshot import conform, read_table, table_path
 from ..tables import LANDING_TABLES, SNAPSHOT_TABLES, table
 
 EXTRACT_TABLES = ["sellers", "customers", "products", "shop_orders", "order_items", "payments",
@@ -78,17 +78,16 @@ def check_order_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_census(spark: SparkSession, folder: str, names=None, fmt: str = "parquet") -> DataFrame:
-    """Row count per table of a layer and a total; an unreadable table counts 0."""
-    counts = []
-    for n in (names or SNAPSHOT_TABLES):
+    """Row count per table of a layer and a total; a table that cannot be
+    opened or read to its end counts 0."""
+    def count(n: str) -> tuple:
         try:
-            df = spark.read.format(fmt).load(f"{folder.rstrip('/')}/{n}.parquet"
-                                             if fmt == "parquet" else f"{folder.rstrip('/')}/{n}")
-            c = df.select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+            return (n, spark.read.format(fmt).load(table_path(folder, n, fmt)).count())
         except Exception:
-            c = spark.range(1).select(F.lit(n).alias("table_name"), F.lit(0).cast("bigint").alias("row_count"))
-        counts.append(c)
-    return Q.layer_census(counts)
+            return (n, 0)
+
+    counts = _per_table(count, names or SNAPSHOT_TABLES)
+    return Q.layer_census([_report(spark, counts, "table_name string, row_count bigint")])
 
 
 # Layers.
@@ -142,15 +141,13 @@ def snapshot_to_landing_csv(spark: SparkSession, folder: str, out: str | None =
 
 def csv_to_bronze(spark: SparkSession, landing: str, out: str, names=None) -> DataFrame:
     """Read each table's landing CSV folder under its declared schema and write
-    it as a bronze table.  A table with no rows is skipped and reported as
-    empty (an error); a table that cannot be read is reported as failed; the
+    it as a bronze table, replacing what was there.  A table with no rows is
+    written and reported as empty; a table that cannot be read is reported as failed; the
     other tables still load."""
     def load(n: str) -> tuple:
         try:
-            df = read_csv(spark, f"{landing}/{n}", table(n))
-            if df.isEmpty():
-                return (n, 0, "empty")
-            return (n, _write_counted(df, f"{out}/{n}.parquet"), "ok")
+            rows = _write_counted(read_csv(spark, f"{landing}/{n}", table(n)), f"{out}/{n}.parquet")
+            return (n, rows, "ok" if rows else "empty")
         except Exception:
             return (n, 0, "failed")
 
@@ -240,9 +237,10 @@ def publish_warehouse(spark: SparkSession, folder: str, jdbc_url: str | None = N
 
     def publish(name: str) -> tuple:
         lake = f"{out}/{name}"
-        lake_rows = _write_counted(star[name], lake)
-        write_jdbc(spark.read.parquet(lake), url, name.upper(), props)
-        return (name, lake_rows, spark.read.jdbc(url, name.upper(), properties=props).count())
+        star[name].write.mode("overwrite").parquet(lake)
+        stored = spark.read.parquet(lake)
+        write_jdbc(stored, url, name.upper(), props)
+        return (name, stored.count(), row_count_jdbc(spark, url, name.upper(), props).first()[0])
 
     rows = _per_table(publish, star)
     return _report(spark, rows, "table_name string, lake_rows bigint, database_rows bigint")

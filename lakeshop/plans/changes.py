@@ -18,6 +18,7 @@ from ..operators import apply as M
 from ..operators.changes import (MESSAGE_ID, decode, decoded_view, for_table, ingest_date,
                                  rejects, table_events, valid)
 from ..operators.scd import DIMENSIONS, dimension_events, history_rows
+from ..session import new_run_dir
 from ..sources.change_events import read_changes
 from ..sources.snapshot import conform, read_table, spread
 from ..tables import PRODUCTS, SHOP_ORDERS, STREAMED_TABLES, Table, table
@@ -118,12 +119,20 @@ def phased_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return M.apply_phased(_snapshot(spark, folder, t), _events(spark, folder, t), t.key)
 
 
+def stored_latest_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The latest rows of a table, read from a stored state that keeps the
+    sequence of every key and the markers of deleted ones."""
+    t, path = table(name), new_run_dir(spark, "latest_state")
+    M.change_state(_snapshot(spark, folder, t), _events(spark, folder, t), t.key).write.parquet(path)
+    return M.read_latest(spark.read.parquet(path))
+
+
 def latest_state_products(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_table(spark, folder, PRODUCTS.name)
+    return stored_latest_table(spark, folder, PRODUCTS.name)
 
 
 def latest_state_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_table(spark, folder, SHOP_ORDERS.name)
+    return stored_latest_table(spark, folder, SHOP_ORDERS.name)
 
 
 def phased_apply_customers(spark: SparkSession, folder: str) -> DataFrame:

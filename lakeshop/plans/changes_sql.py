@@ -70,10 +70,10 @@ msgs AS (
          CASE WHEN source_table IN ({", ".join(f"'{s}'" for s in TOPIC_TABLES)}) THEN
               CASE WHEN op = 'd' THEN before_key ELSE coalesce(after_key, before_key) END END AS entity_key,
          CASE WHEN value IS NULL THEN NULL
-              WHEN op IS NULL AND ts_ms IS NULL AND before IS NULL AND after IS NULL THEN NULL
+              WHEN j IS NULL THEN NULL
               ELSE coalesce(has_payload, false) END AS wrapped,
          CASE WHEN value IS NULL THEN 'tombstone'
-              WHEN op IS NULL AND ts_ms IS NULL AND before IS NULL AND after IS NULL THEN 'malformed'
+              WHEN j IS NULL THEN 'malformed'
               WHEN (CASE WHEN op = 'd' THEN before_key ELSE coalesce(after_key, before_key) END) IS NULL
                    OR source_table NOT IN ({", ".join(f"'{s}'" for s in TOPIC_TABLES)}) THEN 'null_key'
               WHEN op = 'u' AND before_key IS DISTINCT FROM after_key THEN 'key_change'
@@ -275,7 +275,8 @@ SELECT CAST(0 AS BIGINT) AS batch_id, count(*) AS messages,
        count(*) FILTER (WHERE status = 'ok' AND op IN ('c', 'r')) AS inserts,
        count(*) FILTER (WHERE status = 'ok' AND op = 'u') AS updates,
        count(*) FILTER (WHERE status = 'ok' AND op = 'd') AS deletes,
-       count(*) FILTER (WHERE status NOT IN ('ok', 'tombstone')) AS rejects,
+       count(*) FILTER (WHERE status NOT IN ('ok', 'tombstone')
+                        AND source_table IN (""" + ", ".join(f"'{s}'" for s in STREAMED_TABLES) + """)) AS rejects,
        min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time,
        epoch_ms(min(ts_ms) FILTER (WHERE status = 'ok')) AS first_event_time,
        epoch_ms(max(ts_ms) FILTER (WHERE status = 'ok')) AS last_event_time

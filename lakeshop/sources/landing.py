@@ -34,9 +34,21 @@ _VALID_RECORD = '^"[^"]*+(?:""[^"]*+)*+"(?:,"[^"]*+(?:""[^"]*+)*+")*+$'
 SOURCE_NULL = "NULL"
 
 
+def _rewrite_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Replace a pattern in all text columns, where the text starts with a backslash."""
+    return df.select(*[
+        F.when(F.col(f.name).startswith("\\"), F.regexp_replace(f.name, pattern, replacement))
+        .otherwise(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as landing CSV with a header and every field quoted."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a table as landing CSV with a header and every field quoted.
+
+    A text that reads like the NULL marker gets one more backslash, which
+    :func:`read_csv` takes off again.
+    """
+    _rewrite_text(df, r"\A(\\+N)\z", r"\\$1").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, t: Table | None = None) -> DataFrame:
@@ -46,8 +58,10 @@ def read_csv(spark: SparkSession, path: str, t: Table | None = None) -> DataFram
     extra pass and the risks above."""
     reader = spark.read.options(**CSV_OPTIONS)
     if t is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(t.schema()).csv(path)
+        df = reader.option("inferSchema", "true").csv(path)
+    else:
+        df = reader.schema(t.schema()).csv(path)
+    return _rewrite_text(df, r"\A\\(\\+N)\z", "$1")
 
 
 def source_of(file_name: Column) -> Column:

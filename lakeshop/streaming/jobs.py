@@ -76,8 +76,7 @@ def _start(stream: DataFrame, handler, paths: StreamPaths, trigger: dict, name:
 
 def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: StreamPaths,
                  snapshot: DataFrame | None = None, trigger: dict = DRAIN,
-                 keep_rejects: bool = True,
-                 max_broadcast_keys: int = M.MAX_BROADCAST_KEYS) -> StreamingQuery:
+                 keep_rejects: bool = True) -> StreamingQuery:
     """Keep a current-state table up to date from its change topic.
 
     Routing keeps the table's topic only; messages that cannot be applied go
@@ -101,7 +100,7 @@ def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: Stream
                         else batch_states.limit(0))
                 merged = M.merge_states(seed.unionByName(batch_states))
             else:
-                merged = M.merge_into(prev, batch_states, max_broadcast_keys)
+                merged = M.merge_into(prev, batch_states)
             rows = Observation()
             observed = merged.observe(rows, F.count_if(M.ordered_exists()).alias("rows_after"))
             writes = [lambda: state.write(observed, batch_id)]
@@ -141,8 +140,7 @@ def current_rows(spark: SparkSession, paths: StreamPaths, mode: str = "ordered")
 
 
 def start_scd4(spark: SparkSession, stream: DataFrame, dim: Dimension, paths: StreamPaths,
-               start: DataFrame | None = None, trigger: dict = DRAIN,
-               max_broadcast_keys: int = M.MAX_BROADCAST_KEYS) -> StreamingQuery:
+               start: DataFrame | None = None, trigger: dict = DRAIN) -> StreamingQuery:
     """Keep a type-4 dimension: current rows by ordered replay and an
     append-only history of before images, both written under the batch id."""
     state = VersionedState(spark, paths.state)
@@ -160,7 +158,7 @@ def start_scd4(spark: SparkSession, stream: DataFrame, dim: Dimension, paths: St
                 seed = M.snapshot_states(start, dim.key) if start is not None else ev.limit(0)
                 merged = M.merge_states(seed.unionByName(ev))
             else:
-                merged = M.merge_into(prev, ev, max_broadcast_keys)
+                merged = M.merge_into(prev, ev)
             _together(
                 lambda: append_once(hist, paths.history, ["partition", "offset"], "change_date", batch_id),
                 lambda: state.write(merged, batch_id))

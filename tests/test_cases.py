@@ -214,7 +214,7 @@ def test_key_only_and_full_decoding_agree(spark):
     a = decode(frame(spark, msgs), [CUSTOMERS]).select("offset", "status", "entity_key").collect()
     b = decode(frame(spark, msgs), keys_only=True).select("offset", "status", "entity_key").collect()
     assert sorted(a) == sorted(b)
-    assert {r.offset: r.status for r in a} == {0: "ok", 1: "key_change", 2: "malformed", 3: "malformed"}
+    assert {r.offset: r.status for r in a} == {0: "ok", 1: "key_change", 2: "malformed", 3: "null_key"}
 
 
 @pytest.mark.parametrize("name", ["dim_date", "change_history_daily", "mirror_orders",

@@ -2,13 +2,18 @@
 
 import base64
 import datetime
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshop.functions.columns import base64_decimal
-from lakeshop.plans import warehouse
+from lakeshop.operators.changes import RAW_SCHEMA, decode
+from lakeshop.plans import batch, warehouse
 from lakeshop.sources import landing
+from lakeshop.sources.snapshot import read_table
 from lakeshop.streaming.sinks import append_once, read_log
+from lakeshop.tables import SNAPSHOT_TABLES
 
 LOG = "id long, day date, note string"
 
@@ -40,3 +45,47 @@ def test_money_beyond_its_range_and_with_repeated_signs(spark):
 
 def test_sales_without_a_seller_keep_their_segment(spark, odd):
     assert warehouse.seller_segments(spark, odd).count() == warehouse.seller_revenue_percentile(spark, odd).count()
+
+
+def test_text_that_reads_like_the_null_marker_survives(spark, scratch):
+    texts = [None, "\\N", "\\\\N", "\\N\n", "N", "\\n", "", "NULL", 'a "b"\nc']
+    df = spark.createDataFrame(list(enumerate(texts)), "category_id long, name string")
+    landing.write_csv(df, f"{scratch}/c")
+    back = spark.read.options(**landing.CSV_OPTIONS).schema(df.schema).csv(f"{scratch}/c")
+    assert back.where("name is null").count() == 1
+    found = landing.read_csv(spark, f"{scratch}/c").orderBy("category_id").collect()
+    assert [r.name for r in found] == texts
+
+
+def test_census_goes_on_after_a_damaged_file(spark, scratch):
+    spark.range(5).write.parquet(f"{scratch}/sellers.parquet")
+    spark.range(5).write.parquet(f"{scratch}/reasons.parquet")
+    with open(f"{scratch}/reasons.parquet/part-damaged.parquet", "wb") as f:
+        f.write(b"not a table")  # deliberately damaged for this test
+    found = {r.table_name: r.row_count for r in batch.layer_census(spark, scratch, ["sellers", "reasons", "payments"]).collect()}
+    assert found == {"sellers": 5, "reasons": 0, "payments": 0, None: 5}
+
+
+def test_refresh_with_a_table_that_became_empty(spark, sf0001, scratch):
+    for name in SNAPSHOT_TABLES:
+        rows = read_table(spark, sf0001, name)
+        rows.write.parquet(f"{scratch}/full/{name}.parquet")
+        rows.limit(0 if name == "reasons" else 10**9).write.parquet(f"{scratch}/less/{name}.parquet")
+    for folder, some in (("full", True), ("less", False)):
+        counts = {r.table_name: r.row_count for r in batch.warehouse_refresh(spark, f"{scratch}/{folder}", f"{scratch}/out").collect()}
+        assert (counts["fact_order_reason"] > 0) == (counts["dim_reason"] > 0) == some
+        assert counts["fact_sales"] > 0
+
+
+@pytest.mark.parametrize("keys_only", [False, True])
+def test_values_cut_off_anywhere_are_malformed(spark, keys_only):
+    row = {"SellerID": 7, "StoreName": "made up for this test"}
+    messages = []
+    for op, images in (("c", {"before": None, "after": row}), ("u", {"before": row, "after": row}), ("d", {"before": row, "after": None})):
+        event = images | {"op": op, "ts_ms": 1}
+        for whole in json.dumps(event), json.dumps({"payload": event}):
+            messages += [(whole[:n], "malformed") for n in range(len(whole))]
+    messages += [("{}", "null_key"), ("[]", "malformed"), ("7", "malformed"), (None, "tombstone")]
+    raw = spark.createDataFrame([("a.b.Sellers", 0, n, None, v and v.encode() if v != "" else b"", None) for n, (v, _) in enumerate(messages)], RAW_SCHEMA)
+    found = decode(raw, keys_only=keys_only).orderBy("offset").select("status").collect()
+    assert [(v, r.status) for (v, _), r in zip(messages, found)] == messages

@@ -105,7 +105,7 @@ def test_change_history_by_batch(spark, sf001, scratch):
     assert sum(r.messages for r in hist) == decoded.count()
     ok = decoded.where(F.col("status") == "ok")
     assert sum(r.updates for r in hist) == ok.where(F.col("op") == "u").count()
-    assert sum(r.rejects for r in hist) == decoded.where(~F.col("status").isin("ok", "tombstone")).count()
+    assert sum(r.rejects for r in hist) == changes.change_event_rejects(spark, sf001).count()
 
 
 def test_work_folder_comes_from_the_session(spark):

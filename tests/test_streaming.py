@@ -100,14 +100,11 @@ def test_scd4_history_has_no_copies_across_batches(spark, sf001, scratch):
     assert _rows(cur) == _rows(changes.scd4_current(spark, sf001, "product"))
 
 
-@pytest.mark.parametrize("max_keys", [0, 10**9])
-def test_incremental_and_full_merges_agree(spark, sf001, scratch, max_keys):
-    """Both ways of merging a batch into the state give the same table."""
+def test_merging_batch_by_batch_gives_the_replayed_table(spark, sf001, scratch):
     from lakeshop.sources.snapshot import read_table
     from lakeshop.tables import STREAMED_TABLES
     files = _split(spark, sf001, os.path.join(scratch, "in"), 3, "interleaved")
     t = STREAMED_TABLES["Orders"]
     paths = J.StreamPaths(os.path.join(scratch, "run"))
-    J.start_mirror(spark, _stream_of(spark, files), t, paths, snapshot=read_table(spark, sf001, t.name),
-                   max_broadcast_keys=max_keys).awaitTermination()
+    J.start_mirror(spark, _stream_of(spark, files), t, paths, snapshot=read_table(spark, sf001, t.name)).awaitTermination()
     assert _rows(J.current_rows(spark, paths)) == _rows(changes.ordered_table(spark, sf001, "shop_orders"))
