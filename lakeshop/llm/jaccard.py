@@ -7,7 +7,10 @@ lose a link (but for clashes of 64-bit hashes):
 
 1. Occurrences. Half of all shingles, chosen by hash, are counted over the
    distinct sets. A linked set misses at most a quarter of its shingles in its
-   partner, so sets with more unshared ones are out: most of the corpus.
+   partner, so sets with more unshared ones are out: most of the corpus. A set
+   with so few shingles in this half that a partner may lack them all is
+   counted in the other half too. Two such sets have a shingle in common in
+   one of the halves.
 2. Families. The remaining sets are keyed by their rarest shared shingles, as
    many as make sure that partners have a key in common. Sets connected by
    keys form a family; passages that many documents share are not rare and
@@ -66,8 +69,10 @@ def _spans(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _sampled_shingles(docs: DataFrame, text: str, buckets: int) -> DataFrame:
     """The sampled shingles of every distinct set of a run of texts, packed by range of hashes.
 
-    A row holds, for one bucket, the sets' ids, sizes and numbers of sampled
-    shingles, how many of those are in the bucket, and these one after another.
+    Sets that may share none of them with a partner give their other shingles
+    as well, in buckets of their own. A row holds, for one bucket, the sets'
+    ids, sizes and numbers of shingles in this half of the hashes, how many of
+    those are in the bucket, and these one after another.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +81,13 @@ def _sampled_shingles(docs: DataFrame, text: str, buckets: int) -> DataFrame:
                 sets = {signature(x): x for x in shingle_sets(data, offsets) if len(x)}
                 if not sets:
                     continue
-                chosen = [x[: np.searchsorted(x, SAMPLED)] for x in sets.values()]
+                ids, sizes = np.array(list(sets), np.int64), np.array([len(x) for x in sets.values()], np.int64)
+                halves = [np.split(x, [np.searchsorted(x, SAMPLED)]) for x in sets.values()]
+                few = np.flatnonzero(np.array([len(x) for x, _ in halves]) <= sizes // 4)
+                chosen, of = [x for x, _ in halves] + [halves[i][1] for i in few], np.concatenate([np.arange(len(sets)), few])
                 hashes, sampled = np.concatenate(chosen), np.array([len(x) for x in chosen], np.int64)
-                info = np.stack([np.array(list(sets), np.int64), np.array([len(x) for x in sets.values()], np.int64), sampled])
-                owner = np.repeat(np.arange(len(sets)), sampled)
+                info = np.stack([ids[of], sizes[of], sampled])
+                owner = np.repeat(np.arange(len(of)), sampled)
                 bucket = (hashes >> np.uint64(31)).astype(np.int64) * buckets >> 32
                 order = np.argsort(bucket, kind="stable")
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
@@ -112,11 +120,12 @@ def _shared(key: tuple, table: pa.Table) -> pa.Table:
 def _keys(key: tuple, table: pa.Table) -> pa.Table:
     """The keys of the sets of one part that may have partners: their rarest shared shingles."""
     sets, sizes, sampled, hashes, often = (np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column(c)]) for c in ("sets", "sizes", "sampled", "hashes", "often"))
-    order = np.lexsort([hashes, often, sets])
+    # The halves of the hashes are told apart by sign, and a set has keys of its own in each.
+    order = np.lexsort([hashes, often, hashes < 0, sets])
     sets, sizes, sampled, hashes = sets[order], sizes[order], sampled[order], hashes[order]
-    begins = np.flatnonzero(np.concatenate([[True], sets[1:] != sets[:-1]]))
+    begins = np.flatnonzero(np.concatenate([[True], (sets[1:] != sets[:-1]) | ((hashes[1:] < 0) != (hashes[:-1] < 0))]))
     found = np.diff(begins, append=len(sets))
-    # Of a set's sampled shingles, a partner lacks `spare` at most, so one of any spare + 1 is shared with it.
+    # Of a set's shingles in one half, a partner lacks `spare` at most, so one of any spare + 1 is shared with it.
     spare = sizes[begins] // 4 - (sampled[begins] - found)
     rarest = np.arange(len(sets)) - np.repeat(begins, found) <= np.repeat(spare, found)
     return pa.table({"set_id": sets[rarest], "key": hashes[rarest]})

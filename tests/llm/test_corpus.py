@@ -108,6 +108,13 @@ def test_similar_documents_against_all_pairs(spark, docs, texts):
     assert jaccard.join_similar(empty(docs)).count() == 0
 
 
+def test_short_similar_texts_always_meet(spark):
+    words = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    rows = [(2 * i + more, words(i, 7 + i % 12 + more)) for i in range(600) for more in (0, 1)]
+    found = jaccard.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(99, i) for i in range(60, 80)] + [(200, 200)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
