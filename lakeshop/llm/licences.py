@@ -8,6 +8,9 @@ with those of the known licences.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +25,11 @@ SPELLINGS = {
     r"\bnon commercial\b": "noncommercial",
     r"\b(?<=v[0-9]) 0\b": "",
 }
-# Spellings only matter in texts that speak of a licence.
-SPEAKS_OF_LICENCE = r"licen[cs]e|permission|\bcc\b|creative commons"
 COPYRIGHT_LINE = r"(?m)^[^\p{L}(©\n]*(copyright\b|\(c\)|©).*$"
 
+# Words that no spelling brings into a text: a text without them can't turn into a licence that has one.
+LASTING_WORDS = ("license", "licence", "permission", "redistribution", "under ")
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
@@ -59,7 +63,12 @@ def spelled(plain: Column) -> Column:
     one = plain
     for pattern, spelling in SPELLINGS.items():
         one = F.regexp_replace(one, pattern, spelling)
-    return F.when(plain.rlike(SPEAKS_OF_LICENCE), F.trim(F.regexp_replace(one, " +", " "))).otherwise(plain)
+    return F.trim(F.regexp_replace(one, " +", " "))
+
+
+def has_lasting_words(plain: Column) -> Column:
+    """Whether a text of canonical lines may be a licence with one of LASTING_WORDS."""
+    return reduce(or_, (plain.contains(x) for x in LASTING_WORDS))
 
 
 def whole(lines: Column) -> Column:
@@ -68,9 +77,10 @@ def whole(lines: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """Licence identifiers by digest: columns licence, digest."""
+    """Licence identifiers by digest: columns licence, digest, lasting (has one of LASTING_WORDS)."""
     known = spark.createDataFrame(texts, "licence string, text string")
-    return known.select("licence", F.sha2(spelled(whole(canonical_lines(F.col("text")))), 256).alias("digest")).dropDuplicates(["digest"])
+    forms = known.select("licence", spelled(whole(canonical_lines(F.col("text")))).alias("form"))
+    return forms.select("licence", F.sha2("form", 256).alias("digest"), has_lasting_words(F.col("form")).alias("lasting")).dropDuplicates(["digest"])
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,12 +89,15 @@ def scan_licences(docs: DataFrame, known: DataFrame, id: str = "doc_id", text: s
     Columns: the id, licences array<string>, whole_text boolean. Documents
     without a licence, null and empty ones included, have an empty array. Rows
     with equal ids count as one document. `known` is a list of licences, small
-    enough to send to every task.
+    enough to send to every task. If all of them have lasting words, only texts
+    with such words need the equivalent spellings.
     """
+    one = F.col("unit.text")
+    form = spelled(one) if known.where("not lasting").head(1) else F.when(has_lasting_words(one), spelled(one)).otherwise(one)
     lines = docs.select(F.col(id), canonical_lines(F.col(text)).alias("lines"))
     unit = lambda x, entire: F.struct(x.alias("text"), F.lit(entire).alias("whole"))
     units = F.concat(F.array(unit(whole(F.col("lines")), True)), F.transform("lines", lambda x: unit(x, False)))
-    stands = lines.select(id, F.explode(units).alias("unit")).select(id, "unit.whole", F.sha2(spelled(F.col("unit.text")), 256).alias("digest"))
+    stands = lines.select(id, F.explode(units).alias("unit")).select(id, "unit.whole", F.sha2(form, 256).alias("digest"))
     found = stands.join(F.broadcast(known), "digest")
     stated = found.groupBy(id).agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text"))
     every = docs.select(id).distinct().join(stated, id, "left")

@@ -178,6 +178,15 @@ def test_licences_in_any_usual_spelling(spark):
     assert found == {1: (["MIT"], True), 2: ([], False), 3: ([], False), 4: (["MIT"], False), 5: ([], False), 6: (["CC-BY-4.0"], True), 7: ([], False), 8: (["Apache-2.0", "CC-BY-NC-4.0"], False)}
 
 
+def test_licence_notices_without_the_word_licence(spark, docs):
+    rows = ["Distributed under the GPL v2.", "Released under CC0 1.0.", "This work is dedicated to everyone (ver. 1)", "Under the bridge"]
+    texts = docs.select("doc_id", "text").union(spark.createDataFrame([(-i, x) for i, x in enumerate(rows, 1)], "doc_id long, text string"))
+    scan = lambda known: {r.doc_id: r.licences for r in licences.scan_licences(texts, licences.known_licences(spark, known)).collect()}
+    found, more = scan(licences.KNOWN), scan([*licences.KNOWN, ("PD", "Dedicated to everyone, version 1")])
+    assert [found[-i] for i in (1, 2, 3, 4)] == [["GPL-2.0-only"], ["CC0-1.0"], [], []]
+    assert more == found | {-3: ["PD"]}
+
+
 def test_mix_comes_near_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("source", F.when(F.col("source") != "src3", F.col("source")))
     rows = mixing.plan_mix(docs).collect()
