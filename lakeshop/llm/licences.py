@@ -9,6 +9,7 @@ with those of the known licences.
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,11 @@ SPELLINGS = {
     r"\bnon commercial\b": "noncommercial",
     r"\b(?<=v[0-9]) 0\b": "",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}(©\n]*(copyright\b|\(c\)|©).*$"
+# Not lines of a licence's own text that begin with such a word, as they may wherever it is wrapped.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}(©\n]*(copyright\b(?![\",.;-]|$| +(notice|holder|owner|interest|law|licen[cs]e|statement|permission|treaty|doctrine|disclaimer|resulting|including|line|also|on|or|and|are|if|the (software|library))\b"
+    r"| +(notice|holder|owner|interest|law|statement|doctrine)s)|\(c\)(?!$| +(you|under|representations|the)\b)|©).*$"
+)
 
 # Words that no spelling brings into a text: a text without them can't turn into a licence that has one.
 LASTING_WORDS = ("license", "licence", "permission", "redistribution", "under ")
@@ -76,9 +81,14 @@ def whole(lines: Column) -> Column:
     return F.array_join(F.filter(lines, lambda x: x != ""), " ")
 
 
-def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """Licence identifiers by digest: columns licence, digest, lasting (has one of LASTING_WORDS)."""
-    known = spark.createDataFrame(texts, "licence string, text string")
+def full_texts() -> list[tuple[str, str]]:
+    """The whole licences in the folder licence_texts, which has a folder of wordings for each SPDX identifier."""
+    return [(licence.name, text.read_text("utf-8")) for licence in (files("lakeshop.llm") / "licence_texts").iterdir() for text in licence.iterdir()]
+
+
+def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Licence identifiers by digest: columns licence, digest, lasting (has one of LASTING_WORDS). Without `texts`, KNOWN and the full texts."""
+    known = spark.createDataFrame(KNOWN + full_texts() if texts is None else texts, "licence string, text string")
     forms = known.select("licence", spelled(whole(canonical_lines(F.col("text")))).alias("form"))
     return forms.select("licence", F.sha2("form", 256).alias("digest"), has_lasting_words(F.col("form")).alias("lasting")).dropDuplicates(["digest"])
 

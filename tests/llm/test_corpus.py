@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -187,6 +188,16 @@ def test_licence_notices_without_the_word_licence(spark, docs):
     assert more == found | {-3: ["PD"]}
 
 
+def test_whole_licences_however_they_are_wrapped(spark):
+    texts, unbroken = licences.full_texts(), {"BSD-2-Clause", "BSL-1.0", "CC0-1.0", "ISC", "MIT", "MPL-1.1", "MPL-2.0", "Unlicense"}
+    wrap = lambda text, width: "\n".join(textwrap.fill(x, width, break_on_hyphens=False, break_long_words=False) for x in re.split(r"\n\s*\n", text))
+    rows = [(f"{name} {i}", text) for i, (name, text) in enumerate(texts)]
+    rows += [(f"{name} {i} {width}", wrap(text, width)) for i, (name, text) in enumerate(texts + [("MIT", licences.MIT), ("ISC", licences.ISC)]) if name in unbroken for width in (60, 72, 79)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark)).collect()
+    assert [r.doc_id for r in found if not r.whole_text or r.doc_id.split()[0] not in r.licences] == []
+    assert unbroken | {"BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only"} <= {r.doc_id.split()[0] for r in found}
+
+
 def test_mix_comes_near_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("source", F.when(F.col("source") != "src3", F.col("source")))
     rows = mixing.plan_mix(docs).collect()
