@@ -1,9 +1,10 @@
 """Mix sources to target weights by apportioning equal blocks of words.
 
-The corpus is dealt into shards. In each shard, the Sainte-Lague method gives
-blocks of words to the sources by highest quotients, as it gives seats to
-parties. A source's documents of a shard, laid end to end in seeded order and
-gone through twice at most, then yield as many blocks as it was given.
+The Sainte-Lague method gives blocks of words to the sources by highest
+quotients, as it gives seats to parties. The corpus is dealt into shards, and a
+source's words are divided among them by size, with remainders carried over
+from shard to shard. Its documents of a shard, laid end to end in seeded order
+and gone through twice at most, then yield as many words as the shard was given.
 """
 
 from __future__ import annotations
@@ -74,10 +75,14 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text:
     dealt = docs.withColumns({"size": count_words(F.col(text)), "_source": F.col(source), "_shard": F.pmod(F.xxhash64(F.lit(seed), id), F.lit(shards))})
     cells = dealt.groupBy("_shard", F.col("_source").alias("source")).agg(F.sum("size").alias("cell_size"))
     targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")))
-    cells = cells.join(targets.withColumnRenamed("source", "_name"), F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
-    cells = cells.withColumn("votes", F.when(F.col("source_size") > 0, F.col("target") * F.col("cell_size") / F.col("source_size")).otherwise(0.0))
-    cells = cells.withColumn("seats", F.round(F.sum("votes").over(Window.partitionBy("_shard")) / BLOCK_WORDS).cast("long"))
-    quotas = apportion(cells, "_shard", "source", "votes", "seats").select(F.col("_shard").alias("_in"), F.col("source").alias("_of"), "cell_size", "source_size", "target", (BLOCK_WORDS * F.col("quota")).alias("_words"))
+    seats = F.round(F.sum("target").over(Window.partitionBy("_corpus")) / BLOCK_WORDS).cast("long")
+    blocks = apportion(targets.withColumn("_corpus", F.lit(0)).withColumn("_seats", seats), "_corpus", "source", "target", "_seats")
+    given = blocks.select(F.col("source").alias("_of"), "source_size", "target", F.least(BLOCK_WORDS * F.col("quota"), MAX_REPEATS * F.col("source_size")).cast("decimal(19,0)").alias("_given"))
+    cells = cells.join(given, F.col("source").eqNullSafe(F.col("_of")))
+    # Rounded sums, not rounded shares: all shards of a source together get just what it was given.
+    cells = cells.withColumn("_end", F.sum("cell_size").over(Window.partitionBy("source").orderBy("_shard")))
+    words = F.expr("coalesce(_given * _end div nullif(source_size, 0) - _given * (_end - cell_size) div nullif(source_size, 0), 0)")
+    quotas = cells.select(F.col("_shard").alias("_in"), "_of", "cell_size", "source_size", "target", words.alias("_words"))
 
     laid = Window.partitionBy("_shard", "_source").orderBy(F.xxhash64(F.lit(seed + 1), id), id).rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumn("_before", F.coalesce(F.sum("size").over(laid), F.lit(0)))

@@ -222,6 +222,13 @@ def test_mix_comes_near_its_targets(spark, sf001):
     assert mixing.plan_mix(empty(docs)).count() == 0
 
 
+def test_rare_sources_keep_their_share_over_many_shards(spark):
+    rare = F.col("doc_id") % 400 == 0
+    docs = spark.range(8_000).select(F.col("id").alias("doc_id")).select("doc_id", F.when(rare, "a").otherwise("b").alias("source"), F.when(rare, F.repeat(F.lit("w "), F.lit(20))).otherwise(F.repeat(F.lit("w "), F.lit(50))).alias("text"))
+    rows = mixing.plan_mix(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(rows) == 2 and all(abs(r.taken - r.target) <= mixing.BLOCK_WORDS for r in rows)
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     votes = {"a": 53_000.0, "b": 24_000.0, "c": 23_000.0, "d": 10.0}
     rows = spark.createDataFrame([(1, p, v, s) for s in (7,) for p, v in votes.items()], "g int, party string, votes double, seats long")
