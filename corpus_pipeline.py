@@ -16,6 +16,17 @@ from lakeshop.llm.vocabulary import tokenizer_file
 from lakeshop.session import new_run_dir
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Add _row, which tells all rows apart: doc_id if it does, else a number in order of doc_id, nulls last."""
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").head(1):
+        return docs.withColumn("_row", F.col("doc_id"))
+    folder = new_run_dir(docs.sparkSession, "rows")
+    ordered = docs.withColumn("_place", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_place")
+    # Written once, as the numbers may differ each time that they are made.
+    ordered.withColumn("_row", F.monotonically_increasing_id()).drop("_place").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the base rules or read unlike the trusted ones."""
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -24,14 +35,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that an earlier document has already; documents left without text go."""
-    return line_dedup.drop_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Remove lines that an earlier document has already; documents left without text go.
+
+    Rows with a null or repeated doc_id are documents of their own.
+    """
+    return line_dedup.drop_repeated_lines(number_rows(docs), "_row").select(*docs.columns).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares most of its word shingles."""
-    groups = jaccard.join_similar(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """Keep the first document of each group that shares most of its word shingles.
+
+    Rows with a null or repeated doc_id are documents of their own.
+    """
+    rows = number_rows(docs)
+    firsts = jaccard.join_similar(rows, "_row").where("component_id = _row").select("_row")
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -262,3 +262,17 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001).collect()
     assert rows and all(len(r.ids) == 4 * r.n_tokens for r in rows)
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_stages_keep_one_row_of_each_text_with_null_and_repeated_ids(spark, sf0001):
+    import corpus_pipeline
+
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, "a"), (None, "b"), (None, "b"), (1, "c"), (1, "c"), (2, "d"), (2, "e"), (3, "a"), (4, "f")]
+    docs = spark.createDataFrame([(i, text(x)) for i, x in rows], "doc_id long, text string")
+    for stages in (corpus_pipeline.STAGES[1:3], corpus_pipeline.STAGES[2:3]):
+        kept = docs
+        for _, stage in stages:
+            kept = stage(spark, kept, sf0001)
+        found = [(r.doc_id, r.text) for r in kept.collect()]
+        assert sorted(found, key=lambda r: r[1]) == [(i, text(x)) for i, x in [(3, "a"), (None, "b"), (1, "c"), (2, "d"), (2, "e"), (4, "f")]]
