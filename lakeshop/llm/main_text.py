@@ -7,7 +7,8 @@ context says whether it belongs to the article.
 The model is trained on pages of the corpus at hand. Pages that mark their
 article (<article> or <main>) label themselves. Their texts are also set anew
 in made-up page frames with other usual names for menus, notices, comments and
-the like, so that the model knows frames that the sample lacks.
+the like, so that the model knows frames that the sample lacks. If no page marks
+its article, the model learns from made-up frames alone.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from lakeshop.llm.words import find_words
 
 TRAINING_PAGES = 300
 TRAINING_CHARACTERS = 200_000
+MARKED = r"(?i)<(article|main)[\s>]"
+PROSE_CHARACTERS = 80
 PATH_SIZE, WORD_SIZE, HIDDEN = 256, 32, 12
 EPOCHS, BATCH, RATE = 12, 24, 0.02
 PAGES_AT_ONCE = 256
@@ -154,9 +157,12 @@ def _framed(rng: np.random.Generator, main: list[str], rest: list[str]) -> tuple
     return page, wanted
 
 
-def train(pages: list[str], seed: int = 0) -> Labeller | None:
-    """A model from pages, those without a marked article left out; None if there are none."""
-    rng, examples, main, rest = np.random.default_rng(seed), [], [], []
+def train(pages: list[str], seed: int = 0) -> Labeller:
+    """A model from pages, those without a marked article left out.
+
+    If none has one, long texts that are not mostly links serve as those of articles.
+    """
+    rng, examples, main, rest, unmarked = np.random.default_rng(seed), [], [], [], []
     for html in pages:
         page = blocks(html)
         tags = [{entry.split()[0] for entry in path} for path, _, _ in page]
@@ -165,8 +171,11 @@ def train(pages: list[str], seed: int = 0) -> Labeller | None:
             examples.append((page, own))
             main += [text for (_, text, _), o in zip(page, own) if o]
             rest += [text for (_, text, _), o in zip(page, own) if not o]
+        else:
+            unmarked += [(text, len(text) >= PROSE_CHARACTERS and 2 * linked < len(text)) for _, text, linked in page]
     if not examples:
-        return None
+        main, rest = ([text for text, prose in unmarked if prose == kind] for kind in (True, False))
+        main = main or rest or ["text"]
     examples += [_framed(rng, main, rest or main) for _ in range(3 * TRAINING_PAGES)]
     data = [(features(page), np.array(own, np.float32)) for page, own in examples]
     size = data[0][0].shape[1]
@@ -198,17 +207,21 @@ def label(net: Labeller, pages: list[list]) -> list[np.ndarray]:
     return out
 
 
-def fit(pages: DataFrame, id: str = "page_id", html: str = "html") -> Labeller | None:
-    """Train on up to TRAINING_PAGES pages, drawn by a hash of their id, of up to TRAINING_CHARACTERS each."""
-    drawn = pages.where(F.length(html) <= TRAINING_CHARACTERS).select(id, html).orderBy(F.xxhash64(id), id).limit(TRAINING_PAGES)
-    return train([r[1] for r in drawn.collect()])
+def fit(pages: DataFrame, id: str = "page_id", html: str = "html") -> Labeller:
+    """Train on up to TRAINING_PAGES pages, drawn by a hash of their id, of up to TRAINING_CHARACTERS each.
+
+    They are drawn from all pages that mark an article; if there are none, from
+    all others, of which longer ones are cut.
+    """
+    draw = lambda some: [r[1] for r in some.select(id, html).orderBy(F.xxhash64(id), id).limit(TRAINING_PAGES).collect()]
+    marked = draw(pages.where((F.length(html) <= TRAINING_CHARACTERS) & F.col(html).rlike(MARKED)))
+    return train(marked or draw(pages.where(F.length(html) > 0).withColumn(html, F.substring(html, 1, TRAINING_CHARACTERS))))
 
 
-def extract(pages: DataFrame, net: Labeller | None, html: str = "html", keep_html: bool = False) -> DataFrame:
+def extract(pages: DataFrame, net: Labeller, html: str = "html", keep_html: bool = False) -> DataFrame:
     """Add text, the article's blocks joined by line ends, and n_chars, its code points.
 
     A null or empty page, and one without an article, gives an empty text.
-    Without a model every block counts as article.
     """
     kept = [f for f in pages.schema if f.name.lower() not in ("text", "n_chars") and (keep_html or f.name != html)]
     names = [f.name for f in kept]
@@ -218,7 +231,7 @@ def extract(pages: DataFrame, net: Labeller | None, html: str = "html", keep_htm
             for first in range(0, len(batch), PAGES_AT_ONCE):
                 part = batch.slice(first, PAGES_AT_ONCE)
                 found = [blocks(x) if x else [] for x in part.column(html).to_pylist()]
-                marks = label(net, found) if net else [np.ones(len(page), bool) for page in found]
+                marks = label(net, found)
                 texts = ["\n".join(text for (_, text, _), own in zip(page, mark) if own) for page, mark in zip(found, marks)]
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())], names=[*names, "text", "n_chars"])
 

@@ -252,6 +252,21 @@ def test_main_text_of_marked_pages_and_unknown_frames(spark, sf001):
     assert main_text.extract(odd.where("false"), net).count() == 0
 
 
+def test_main_text_of_pages_that_mark_no_article(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    plain = pages.withColumn("html", F.regexp_replace(F.regexp_replace("html", r"(?i)<(article|main)\b", '<div id="content"'), r"(?i)</(article|main)>", "</div>"))
+    rows = main_text.extract(plain, main_text.fit(plain), keep_html=True).collect()
+    right = [(own, "div content" in path) for r in rows for (path, text, _), own in ((b, b[1] in r.text.split("\n")) for b in html_blocks.blocks(r.html))]
+    assert np.mean([a == b for a, b in right]) > 0.9 and np.mean([a for a, b in right if not b]) < 0.2
+
+
+def test_training_pages_are_those_that_mark_an_article(spark, monkeypatch):
+    pages = spark.range(2_000).select(F.col("id").alias("page_id"), F.when(F.col("id") == 7, "<article>seven</article>").otherwise("<p>other").alias("html"))
+    monkeypatch.setattr(main_text, "train", lambda drawn: drawn)
+    assert main_text.fit(pages) == ["<article>seven</article>"]
+    assert len(main_text.fit(pages.where("page_id <> 7"))) == main_text.TRAINING_PAGES
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     import corpus_pipeline
 
