@@ -156,11 +156,12 @@ def repeats(lines: list[bytes]) -> np.ndarray:
 
 
 def _packed_keys(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """The keys of all long lines of a run of texts with the lines' hashes, packed by range of keys."""
+    """The keys of all lines of a run of texts that are long or may be near a long one, with the lines' hashes, packed by range of keys."""
     for batch in batches:
         for _, data, offsets in slices(batch.column(0)):
             _, _, starts, sizes = find_lines(data, offsets)
-            starts, sizes = starts[sizes >= MIN_BYTES], sizes[sizes >= MIN_BYTES]
+            long = sizes >= MIN_BYTES - MAX_EDITS
+            starts, sizes = starts[long], sizes[long]
             if not len(starts):
                 continue
             hashes = Substrings(data)
@@ -201,10 +202,12 @@ def _all_lines(batches: Iterator[pa.RecordBatch], content: bool) -> Iterator[pa.
 
 
 def _verified(key: tuple, table: pa.Table) -> pa.Table:
-    """The lines of a family, or part of it, that nearly repeat an earlier one."""
+    """The long lines of a family, or part of it, that nearly repeat an earlier one."""
     table = table.sort_by([("first_id", "ascending"), ("first_number", "ascending"), ("line", "ascending")])
     table = table.take(np.sort(np.unique(table.column("line").to_numpy(), return_index=True)[1]))  # documents may be repeated
-    return pa.table({"line": table.column("line").filter(pa.array(repeats([x.as_py() for x in table.column("content")])))})
+    contents = [x.as_py() for x in table.column("content")]
+    gone = repeats(contents) & (np.array([len(x) for x in contents]) >= MIN_BYTES)
+    return pa.table({"line": table.column("line").filter(pa.array(gone))})
 
 
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

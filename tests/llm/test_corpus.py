@@ -158,6 +158,13 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert line_dedup.drop_repeated_lines(found.where("false")).count() == 0
 
 
+def test_long_lines_near_an_earlier_shorter_one_go(spark):
+    line = "0123456789abcdefghijklmnopqrstuvwxyzABCDEF"
+    rows = [(1, line[:38]), (2, line[:39]), (3, line[:40]), (4, line[:41]), (5, line[1:40])]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: line[:38], 2: line[:39], 3: "", 4: "", 5: line[1:40]}
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(0, 0.2, (700, 16)))]
