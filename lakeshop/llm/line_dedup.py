@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshop.llm.components import components
-from lakeshop.llm.words import mix, slices
+from lakeshop.llm.words import hash_spans, mix, slices
 from lakeshop.session import new_run_dir
 
 MAX_EDITS = 2
@@ -165,7 +165,7 @@ def _packed_keys(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
             if not len(starts):
                 continue
             hashes = Substrings(data)
-            lines, first = np.unique(hashes.hash(starts, sizes), return_index=True)
+            lines, first = np.unique(hash_spans(data, starts, sizes), return_index=True)
             keys = np.concatenate(list(line_keys(hashes, starts[first], sizes[first])))
             lines = np.tile(lines, len(keys) // len(lines))[keys != 0]
             keys = keys[keys != 0]
@@ -192,7 +192,7 @@ def _all_lines(batches: Iterator[pa.RecordBatch], content: bool) -> Iterator[pa.
     for batch in batches:
         for first, data, offsets in slices(batch.column(1)):
             rows, number, starts, sizes = find_lines(data, offsets)
-            hashes = pa.array(Substrings(data).hash(starts, sizes).view(np.int64))
+            hashes = pa.array(hash_spans(data, starts, sizes).view(np.int64))
             arrays, names = [batch.column(0).take(pa.array(first + rows)), pa.array(number), hashes], ["id", "number", "line"]
             if content:
                 raw = data.tobytes()

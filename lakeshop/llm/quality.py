@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshop.llm.words import add_from_text, find_words, hash_shingles, mix, slices
+from lakeshop.llm.words import add_from_text, find_words, hash_shingles, hash_spans, mix, slices
 
 GRAM_BYTES = 3
 BUCKETS = 1 << 14
@@ -118,9 +118,8 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarr
     repeated = np.zeros(len(words), np.int64)
     if len(begins):
         worded = np.add.reduceat(inside.astype(np.int64), begins) > 0
-        place = np.arange(len(data)) - np.repeat(begins, np.diff(begins, append=len(data)))
-        powers = np.cumprod(np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, np.uint64))
-        content = np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * powers[place] * (data != 10), begins)
+        sizes = np.diff(begins, append=len(data))
+        content = hash_spans(data, begins, sizes - (data[begins + sizes - 1] == 10))
         key = mix(content + rows.astype(np.uint64) * _ROW)[worded]
         first = np.unique(key, return_index=True)[1]
         repeated = np.bincount(rows[worded], minlength=len(words)) - np.bincount(rows[worded][first], minlength=len(words))

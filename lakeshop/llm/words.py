@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 SHINGLE_WORDS = 5
 SLICE_BYTES = 1 << 21
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = [np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xFF51AFD7ED558CCD, 0x27D4EB2F165667C5)]
 
 
@@ -28,6 +28,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash runs of bytes that follow one another, each from its start to the next one's, of which the first `sizes` bytes count.
+
+    Every byte is scrambled together with its place before they are summed, so
+    that no pattern of few letters makes different runs equal.
+    """
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    spans = np.diff(starts, append=len(data))
+    place = np.arange(len(data) - starts[0]) - np.repeat(starts - starts[0], spans)
+    codes = mix(np.arange(1, int(spans.max()) + 1, dtype=np.uint64) << np.uint64(9))[place]
+    codes ^= _BYTES[data[starts[0] :]]
+    codes *= _ODD
+    codes ^= codes >> np.uint64(32)
+    if (sizes < spans).any():
+        codes *= place < np.repeat(sizes, spans)
+    return mix(np.add.reduceat(codes, starts - starts[0]))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string or binary column into runs of rows of about `size` bytes.
 
@@ -69,14 +91,10 @@ def find_words(data: np.ndarray, offsets: np.ndarray, spaces: bool = False) -> t
     before = np.searchsorted(starts, offsets)
     if not len(starts):
         return starts, starts, np.empty(0, np.uint64), before
-    spans = np.diff(starts, append=len(data))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
-    powers = np.cumprod(np.full(int(spans.max()), _BASE, np.uint64))[place]
-    powers *= data[starts[0] :].astype(np.uint64) + np.uint64(1)
+    sizes = np.diff(starts, append=len(data))
     if not spaces:
-        powers *= inside[starts[0] :]
-        spans = np.add.reduceat(inside[starts[0] :].astype(np.int64), starts - starts[0])
-    return starts, spans, mix(np.add.reduceat(powers, starts - starts[0])), before
+        sizes = np.add.reduceat(inside[starts[0] :].astype(np.int64), starts - starts[0])
+    return starts, sizes, hash_spans(data, starts, sizes), before
 
 
 def hash_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
