@@ -1,7 +1,8 @@
 """Mix sources to target weights by apportioning equal blocks of words.
 
 The Sainte-Lague method gives blocks of words to the sources by highest
-quotients, as it gives seats to parties. The corpus is dealt into shards, and a
+quotients, as it gives seats to parties. Blocks have BLOCK_WORDS words, or fewer
+if the smallest source would get less than SMALLEST_BLOCKS of them. The corpus is dealt into shards, and a
 source's words are divided among them by size, with remainders carried over
 from shard to shard. Its documents of a shard, laid end to end in seeded order
 and gone through twice at most, then yield as many words as the shard was given.
@@ -16,6 +17,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
 BLOCK_WORDS = 128
+SMALLEST_BLOCKS = 16
 SHARD_DOCUMENTS = 1_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -75,9 +77,13 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text:
     dealt = docs.withColumns({"size": count_words(F.col(text)), "_source": F.col(source), "_shard": F.pmod(F.xxhash64(F.lit(seed), id), F.lit(shards))})
     cells = dealt.groupBy("_shard", F.col("_source").alias("source")).agg(F.sum("size").alias("cell_size"))
     targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")))
-    seats = F.round(F.sum("target").over(Window.partitionBy("_corpus")) / BLOCK_WORDS).cast("long")
-    blocks = apportion(targets.withColumn("_corpus", F.lit(0)).withColumn("_seats", seats), "_corpus", "source", "target", "_seats")
-    given = blocks.select(F.col("source").alias("_of"), "source_size", "target", F.least(BLOCK_WORDS * F.col("quota"), MAX_REPEATS * F.col("source_size")).cast("decimal(19,0)").alias("_given"))
+    # Blocks small enough for the smallest source to get its share in whole ones.
+    corpus = Window.partitionBy("_corpus")
+    least = F.min(F.when(F.col("target") > 0, F.col("target"))).over(corpus)
+    block = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(least / SMALLEST_BLOCKS))).cast("long")
+    voters = targets.withColumn("_corpus", F.lit(0)).withColumn("_block", block).withColumn("_seats", F.round(F.sum("target").over(corpus) / F.col("_block")).cast("long"))
+    blocks = apportion(voters, "_corpus", "source", "target", "_seats")
+    given = blocks.select(F.col("source").alias("_of"), "source_size", "target", F.least(F.col("_block") * F.col("quota"), MAX_REPEATS * F.col("source_size")).cast("decimal(19,0)").alias("_given"))
     cells = cells.join(given, F.col("source").eqNullSafe(F.col("_of")))
     # Rounded sums, not rounded shares: all shards of a source together get just what it was given.
     cells = cells.withColumn("_end", F.sum("cell_size").over(Window.partitionBy("source").orderBy("_shard")))
