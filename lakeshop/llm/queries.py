@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm import bpe, jaccard, licences, line_dedup, main_text, mixing, quality, token_store, vector_search
+from lakeshop.llm import alignment, bpe, clusters, jaccard, licences, line_dedup, main_text, mixing, passages, quality, token_store, vector_search
 from lakeshop.llm import token_counts as counts
 from lakeshop.llm.vocabulary import tokenizer_file
 from lakeshop.session import new_run_dir
 
-BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 DOCUMENT_END = 2
 
 
@@ -75,3 +75,26 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has, or nearly has, already."""
     return line_dedup.drop_repeated_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary group in every document, and how common the linked pairs are."""
+    vocabularies, path = (tokenizer_file(BYTE_LEVEL), tokenizer_file(PIECES)), new_run_dir(spark, "alignment")
+    aligned = alignment.align(spark.read.parquet(f"{sf_dir}/documents.parquet"), *vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest, "links").write.parquet(path)
+    scored = alignment.score_links(spark.read.parquet(path), *vocabularies)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def unrepeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that occur more than once."""
+    left = passages.drop_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every vector, its distance from the centroid, and a digest of the latter."""
+    found = clusters.cluster(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
