@@ -30,6 +30,8 @@ from lakeshop.llm.token_store import WIDE_SPACES
 from lakeshop.llm.vocabulary import WordIds
 from lakeshop.llm.words import slices
 
+# A token takes up to a hundred times its bytes while its text is aligned.
+SLICE_BYTES = 1 << 19
 # White space that pieces of a sentencepiece model may hold behind other characters.
 JOINING_SPACES = r"[\r\x0b\x0c]"
 # Byte-level vocabularies write these bytes as the characters of the same number, and the others as U+0100 onwards.
@@ -184,7 +186,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str, id: str = "doc_id", tex
         a, b, pairs = byte_level_side(byte_level), piece_side(pieces), possible_pairs(byte_level, pieces)
         for batch in batches:
             texts = _spaced(batch.column(1))
-            for first, data, offsets in slices(texts):
+            for first, data, offsets in slices(texts, SLICE_BYTES):
                 part = texts.slice(first, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), *_align(part, data, offsets, a, b, pairs)], names=["id", "n_a", "n_b", "groups", "links"])
 
