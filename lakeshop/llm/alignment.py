@@ -30,8 +30,10 @@ from lakeshop.llm.token_store import WIDE_SPACES
 from lakeshop.llm.vocabulary import WordIds
 from lakeshop.llm.words import slices
 
-# A token takes up to a hundred times its bytes while its text is aligned.
+# A worker keeps few texts and words in hand, as every token takes many times its bytes while it is aligned.
 SLICE_BYTES = 1 << 19
+SLICE_TEXTS = 512
+CACHE_WORDS = 1_000_000
 # White space that pieces of a sentencepiece model may hold behind other characters.
 JOINING_SPACES = r"[\r\x0b\x0c]"
 # Byte-level vocabularies write these bytes as the characters of the same number, and the others as U+0100 onwards.
@@ -47,7 +49,7 @@ class Side:
 
     def __init__(self, entries: list[bytes], encode: Callable[[list[str]], list], odd: str):
         self.entries, self.encode, self.odd = entries, encode, odd
-        self.words = WordIds(encode, spaces=True)
+        self.words = WordIds(encode, spaces=True, cache=CACHE_WORDS)
         self.sizes = np.array([len(x) for x in entries], np.int64)
         self.starts, self.bytes = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(entries), np.uint8)
         self.names = pa.array([str(i) for i in range(len(entries))])
@@ -144,8 +146,9 @@ def _joined(lists: pa.Array, ends: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lists), separator)
 
 
-def _align(texts: pa.Array, data: np.ndarray, offsets: np.ndarray, a: Side, b: Side, pairs: np.ndarray) -> list[pa.Array]:
-    """n_a, n_b, groups and links of a slice of texts."""
+def _align(texts: pa.Array, a: Side, b: Side, pairs: np.ndarray) -> list[pa.Array]:
+    """n_a, n_b, groups and links of some texts, each behind a space."""
+    (_, data, offsets), = slices(texts, 1 << 62)
     (a_ids, a_ends), (b_ids, b_ends) = (side.ids(texts, data, offsets) for side in (a, b))
     good = a.spells(a_ids, a_ends, data, offsets) & b.spells(b_ids, b_ends, data, offsets)
     starts, counts, ids = [], [], []
@@ -185,15 +188,18 @@ def align(docs: DataFrame, byte_level: str, pieces: str, id: str = "doc_id", tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, pairs = byte_level_side(byte_level), piece_side(pieces), possible_pairs(byte_level, pieces)
         for batch in batches:
-            texts = _spaced(batch.column(1))
-            for first, data, offsets in slices(texts, SLICE_BYTES):
-                part = texts.slice(first, len(offsets) - 1)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), *_align(part, data, offsets, a, b, pairs)], names=["id", "n_a", "n_b", "groups", "links"])
+            for first, _, offsets in slices(batch.column(1), SLICE_BYTES):
+                part = batch.slice(first, len(offsets) - 1)
+                yield pa.RecordBatch.from_arrays([part.column(0), *_align(_spaced(part.column(1)), a, b, pairs)], names=["id", "n_a", "n_b", "groups", "links"])
 
     found = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(run, f"id {kind}, n_a long, n_b long, groups string, links array<int>")
     return found.withColumnRenamed("id", id)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, SLICE_TEXTS) for batch in batches for i in range(0, len(batch), SLICE_TEXTS))
+
+
 def count_links(aligned: DataFrame, byte_level: str, pieces: str) -> tuple[np.ndarray, np.ndarray]:
     """How many links of all texts hold each of the possible pairs, and whether no other pair with the same b id has more."""
     pairs, width = possible_pairs(byte_level, pieces), len(piece_side(pieces).entries)
@@ -201,8 +207,8 @@ def count_links(aligned: DataFrame, byte_level: str, pieces: str) -> tuple[np.nd
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in batches:
-            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+        for part in _parts(batches):
+            total += np.bincount(part.column(0).flatten().to_numpy(), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["pair", "links"])
 
@@ -224,7 +230,7 @@ def score_links(aligned: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, best = shared.value
-        for batch in batches:
+        for batch in _parts(batches):
             links = batch.column("links")
             ends = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
             pairs = links.flatten().to_numpy()

@@ -59,11 +59,11 @@ class WordIds:
 
     Right for tokenizers that never join or change characters across white
     space. With `spaces`, a word takes the white space before it along. Words
-    are told apart by 64-bit hashes. Beyond CACHE_WORDS it starts afresh.
+    are told apart by 64-bit hashes. Beyond `cache` words it starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], spaces: bool = False):
-        self.encode, self.spaces = encode, spaces
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], spaces: bool = False, cache: int = CACHE_WORDS):
+        self.encode, self.spaces, self.cache = encode, spaces, cache
         self.clear()
 
     def clear(self) -> None:
@@ -87,7 +87,7 @@ class WordIds:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's n + 1 offsets in them."""
-        if self.words > CACHE_WORDS:
+        if self.words > self.cache:
             self.clear()
         starts, sizes, hashes, before = find_words(data, offsets, self.spaces)
         keys, first, place = np.unique(hashes, return_index=True, return_inverse=True)
