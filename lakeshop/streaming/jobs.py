@@ -16,7 +16,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import instant_utc_date
@@ -26,7 +26,8 @@ from ..operators.changes import (batch_counts, decode, decoded_view, for_table,
 from ..operators.scd import Dimension, dimension_events, history_rows
 from ..tables import Table
 from ..sources.snapshot import spread
-from .sinks import VersionedState, append_once, read_log
+from .sinks import append_once, read_log
+from .state import BucketedState
 
 DRAIN = {"availableNow": True}
 
@@ -61,12 +62,18 @@ class StreamPaths:
         return f"{self.root}/metrics"
 
 
-def _together(*writes) -> None:
-    """Run a micro-batch's independent writes as concurrent Spark jobs; any
-    failure fails the batch, so the stream retries it as a whole."""
+def _together(*writes) -> list:
+    """Run a micro-batch's independent writes as concurrent Spark jobs and give
+    their results; any failure fails the batch, so the stream retries it as a whole."""
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for f in [pool.submit(w) for w in writes]:
-            f.result()
+        return [f.result() for f in [pool.submit(w) for w in writes]]
+
+
+def merge_batch(state: BucketedState, decoded: DataFrame, t: Table, batch_id: int,
+                snapshot: DataFrame | None = None) -> int:
+    """Merge one table's events of a micro-batch into its state; returns the table's rows."""
+    seed = None if snapshot is None else M.snapshot_states(snapshot, t.key)
+    return state.merge(M.event_states(table_events(decoded, t)), batch_id, seed)
 
 
 def _start(stream: DataFrame, handler, paths: StreamPaths, trigger: dict, name: str) -> StreamingQuery:
@@ -81,11 +88,10 @@ def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: Stream
 
     Routing keeps the table's topic only; messages that cannot be applied go
     to the rejects log and the stream continues.  The first batch starts from
-    ``snapshot`` (or an empty table); later batches merge into the newest
-    state, shuffling only the keys they touch (see
-    :func:`lakeshop.operators.apply.merge_into`).
+    ``snapshot`` (or an empty table); later batches rewrite only the key
+    buckets that they touch (see :mod:`lakeshop.streaming.state`).
     """
-    state = VersionedState(spark, paths.state)
+    state = BucketedState(spark, paths.state)
     src = for_table(stream, t)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -93,25 +99,15 @@ def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: Stream
             return
         decoded = decode(spread(batch), [t]).persist()
         try:
-            prev = state.read(before=batch_id)
-            batch_states = M.event_states(table_events(decoded, t))
-            if prev is None:
-                seed = (M.snapshot_states(snapshot, t.key) if snapshot is not None
-                        else batch_states.limit(0))
-                merged = M.merge_states(seed.unionByName(batch_states))
-            else:
-                merged = M.merge_into(prev, batch_states)
-            rows = Observation()
-            observed = merged.observe(rows, F.count_if(M.ordered_exists()).alias("rows_after"))
-            writes = [lambda: state.write(observed, batch_id)]
+            writes = [lambda: merge_batch(state, decoded, t, batch_id, snapshot)]
             if keep_rejects:
                 writes.append(lambda: append_once(rejects(decoded, with_ingest_date=True), paths.rejects,
                                                   ["topic", "partition", "offset"], "ingest_date", batch_id))
-            _together(*writes)
+            rows_after = _together(*writes)[0]
             # One row of counts per batch: its messages by op and the visible rows after it.
             (batch_counts(decoded)
              .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*",
-                     F.lit(rows.get.get("rows_after", 0)).cast("bigint").alias("rows_after"))
+                     F.lit(rows_after).cast("bigint").alias("rows_after"))
              .coalesce(1).write.mode("overwrite").parquet(f"{paths.metrics}/batch_id={batch_id}"))
         finally:
             decoded.unpersist()
@@ -131,9 +127,11 @@ def batch_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
                     before.alias("rows_before"), "rows_after")
 
 
-def current_rows(spark: SparkSession, paths: StreamPaths, mode: str = "ordered") -> DataFrame | None:
-    """The newest finished current-state table; delete markers are hidden."""
-    st = VersionedState(spark, paths.state).read()
+def current_rows(spark: SparkSession, paths: StreamPaths, mode: str = "ordered",
+                 version: int | None = None) -> DataFrame | None:
+    """The current-state table after a micro-batch, by default the newest;
+    delete markers are hidden."""
+    st = BucketedState(spark, paths.state).read(version)
     if st is None:
         return None
     return M.read_ordered(st) if mode == "ordered" else M.read_latest(st)
@@ -143,7 +141,7 @@ def start_scd4(spark: SparkSession, stream: DataFrame, dim: Dimension, paths: St
                start: DataFrame | None = None, trigger: dict = DRAIN) -> StreamingQuery:
     """Keep a type-4 dimension: current rows by ordered replay and an
     append-only history of before images, both written under the batch id."""
-    state = VersionedState(spark, paths.state)
+    state = BucketedState(spark, paths.state)
     src = for_table(stream, dim.table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -152,16 +150,11 @@ def start_scd4(spark: SparkSession, stream: DataFrame, dim: Dimension, paths: St
         decoded = decode(spread(batch), [dim.table]).persist()
         try:
             hist = history_rows(decoded, dim).withColumn("change_date", F.to_date("change_time"))
-            prev = state.read(before=batch_id)
             ev = M.event_states(dimension_events(decoded, dim))
-            if prev is None:
-                seed = M.snapshot_states(start, dim.key) if start is not None else ev.limit(0)
-                merged = M.merge_states(seed.unionByName(ev))
-            else:
-                merged = M.merge_into(prev, ev)
+            seed = None if start is None else M.snapshot_states(start, dim.key)
             _together(
                 lambda: append_once(hist, paths.history, ["partition", "offset"], "change_date", batch_id),
-                lambda: state.write(merged, batch_id))
+                lambda: state.merge(ev, batch_id, seed))
         finally:
             decoded.unpersist()
 

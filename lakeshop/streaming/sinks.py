@@ -1,20 +1,12 @@
-"""Retry-safe Parquet sinks for micro-batches.
-
-Plain Parquet has no transactions, so every write is keyed by the
-micro-batch id and a replayed batch rewrites exactly what it wrote before:
-
-* :class:`VersionedState` keeps a keyed state table as one folder per batch,
-  ``batch_id=N``.  Batch N reads the newest finished version older than N,
-  merges its changes and overwrites ``batch_id=N``, so a retry of N sees the
-  same input and writes the same output.  A job must never overwrite the
-  folder it reads.  Readers use the newest finished version.
-* :func:`append_once` adds rows of an append-only log partitioned by a date
-  and the batch id.  Rows whose id an earlier batch already stored are
-  dropped with an anti-join that touches only the date partitions the batch
-  itself has (copies of a message share its date), then the batch's own
-  partitions are overwritten - again idempotent under replay.
-
-Only folder names are listed on the driver; no table rows pass through it.
+"""Retry-safe Parquet logs for micro-batches.
+
+Plain Parquet has no transactions, so every write is keyed by the micro-batch
+id and a replayed batch rewrites exactly what it wrote before.
+:func:`append_once` adds rows of an append-only log partitioned by a date and
+the batch id.  Rows whose id an earlier batch already stored are dropped with
+an anti-join that touches only the date partitions the batch itself has (copies
+of a message share its date), then the batch's own partitions are overwritten.
+Keyed tables are in :mod:`lakeshop.streaming.state`.
 """
 
 from __future__ import annotations
@@ -24,54 +16,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 BATCH_COL = "batch_id"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in its form."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
-def finished_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under ``root`` whose write finished (a _SUCCESS marker exists)."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{BATCH_COL}="):
-            marker = st.getPath().suffix("/_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-class VersionedState:
-    """A keyed state table stored as one finished folder per micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/{BATCH_COL}={batch_id}"
-
-    def latest(self, before: int | None = None) -> int | None:
-        vs = [v for v in finished_versions(self.spark, self.root) if before is None or v < before]
-        return vs[-1] if vs else None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        v = self.latest(before)
-        return None if v is None else self.spark.read.parquet(self.path(v))
-
-    def write(self, state: DataFrame, batch_id: int) -> None:
-        state.write.mode("overwrite").parquet(self.path(batch_id))
-
-
 def append_once(rows: DataFrame, root: str, id_cols: list[str], date_col: str,
                 batch_id: int) -> None:
     """Append a batch's rows to a log partitioned by ``date_col`` and batch id,

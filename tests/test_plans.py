@@ -65,7 +65,7 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 
 def test_change_topic_filter_is_applied_before_the_parse(spark, sf0001):
-    text = plan(changes.latest_state_orders(spark, sf0001))
+    text = plan(changes.latest_table(spark, sf0001, "shop_orders"))
     assert "StringEndsWith(topic,.Orders)" in text
     assert "Generate" in text
 

@@ -11,7 +11,9 @@ from lakeshop.operators.changes import RAW_SCHEMA
 from lakeshop.operators.scd import DIMENSIONS
 from lakeshop.plans import changes, streams
 from lakeshop.streaming import jobs as J
-from lakeshop.streaming.sinks import VersionedState, append_once
+from lakeshop.operators import apply as M
+from lakeshop.streaming.sinks import append_once
+from lakeshop.streaming.state import BucketedState
 
 
 def _rows(df):
@@ -42,7 +44,7 @@ def test_mirror_ignores_batch_cuts(spark, sf001, scratch, by, source, table):
     files = _split(spark, sf001, os.path.join(scratch, "in"), 4, by)
     paths = streams.run_mirror(spark, sf001, source, run_dir=os.path.join(scratch, "run"),
                                stream=_stream_of(spark, files))
-    assert VersionedState(spark, paths.state).latest() is not None
+    assert BucketedState(spark, paths.state).latest() is not None
     got = streams.mirror_result(spark, sf001, source, paths)
     assert _rows(got) == _rows(changes.ordered_table(spark, sf001, table))
 
@@ -80,11 +82,32 @@ def test_replayed_batch_writes_nothing_twice(spark, scratch):
     stored = spark.read.parquet(root)
     assert stored.count() == 10
     assert stored.where(F.col("batch_id") == 1).count() == 0
-    state = VersionedState(spark, os.path.join(scratch, "state"))
-    df = spark.range(5).withColumnRenamed("id", "key")
-    state.write(df, 3)
-    state.write(df, 3)
-    assert state.latest() == 3 and state.read().count() == 5 and state.read(before=3) is None
+
+
+def _changes(spark, rows):
+    """Change states of made-up events (key, op, time, value)."""
+    events = spark.createDataFrame(rows, "key long, op string, ts_ms long, v long")
+    return M.event_states(events.select("key", "op", "ts_ms", F.lit(0).alias("partition"), F.col("ts_ms").alias("offset"),
+                                        F.struct("key", "v").alias("image")))
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    state = BucketedState(spark, os.path.join(scratch, "state"), buckets=8)
+    assert state.read() is None and state.latest() is None
+    assert state.merge(_changes(spark, [(k, "c", 1, 0) for k in range(200)]), 0) == 200
+    before = state.contents(0)
+    assert state.merge(_changes(spark, [(5, "u", 2, 9), (7, "d", 2, 0)]), 4) == 199
+    after = state.contents(4)
+    moved = {b for b in before if before[b][0] != after[b][0]}
+    assert 1 <= len(moved) <= 2 and all(after[b][0] == 4 for b in moved)
+    assert {d for d in os.listdir(os.path.join(scratch, "state", "data", "version=4")) if d.startswith("bucket")} == {f"bucket={b}" for b in moved}
+    # A replay of the batch, and a batch without keys, change nothing.
+    assert state.merge(_changes(spark, [(5, "u", 2, 9), (7, "d", 2, 0)]), 4) == 199
+    assert state.merge(_changes(spark, [(None, "u", 3, 9)]), 5) == 199
+    now = {r.key: r.v for r in M.read_ordered(state.read()).collect()}
+    assert now == {k: 9 if k == 5 else 0 for k in range(200) if k != 7}
+    # Every version stays readable by its number.
+    assert {r.key: r.v for r in M.read_ordered(state.read(0)).collect()} == dict.fromkeys(range(200), 0)
 
 
 def test_scd4_history_has_no_copies_across_batches(spark, sf001, scratch):
