@@ -155,9 +155,10 @@ def typed_image(t: Table, image: str, with_evolving: bool = False) -> Column:
 
 
 def table_events(decoded: DataFrame, t: Table, with_evolving: bool = False,
-                 snapshot_reads_as_inserts: bool = True) -> DataFrame:
+                 snapshot_reads_as_inserts: bool = True, keep: tuple = ()) -> DataFrame:
     """Valid events of one table: key, op, ts_ms, partition, offset and the typed
-    image of the row (the after image, or the before image for a delete).
+    image of the row (the after image, or the before image for a delete), and
+    the columns in ``keep``.
 
     Snapshot reads (``r``) count as inserts; with ``snapshot_reads_as_inserts``
     off they are dropped, for start tables that already hold the snapshot.
@@ -168,7 +169,7 @@ def table_events(decoded: DataFrame, t: Table, with_evolving: bool = False,
     img = F.when(F.col("op") == "d", typed_image(t, "before", with_evolving)).otherwise(
         typed_image(t, "after", with_evolving))
     return ev.select(F.col("entity_key").alias("key"), "op", "ts_ms", "partition", "offset",
-                     img.alias("image"))
+                     img.alias("image"), *keep)
 
 
 def for_table(raw: DataFrame, t: Table) -> DataFrame:

@@ -24,7 +24,7 @@ from ..operators import apply as M
 from ..operators.changes import (batch_counts, decode, decoded_view, for_table, rejects,
                                  table_events)
 from ..operators.scd import Dimension, dimension_events, history_rows
-from ..tables import Table
+from ..tables import STREAMED_TABLES, Table
 from ..sources.snapshot import spread
 from .sinks import append_once, read_log
 from .state import BucketedState
@@ -115,6 +115,37 @@ def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: Stream
     return _start(src, handle, paths, trigger, f"mirror_{t.name}_{id(paths)}")
 
 
+def start_mirrors(spark: SparkSession, stream: DataFrame, root: str, snapshots: dict[str, DataFrame] | None = None,
+                  trigger: dict = DRAIN, tables: dict[str, Table] = STREAMED_TABLES) -> StreamingQuery:
+    """Keep many current-state tables up to date from one stream of all topics.
+
+    Every message is read and parsed once.  Every batch gives each table a
+    version with the batch's number, so equal numbers belong together; tables
+    without messages keep their files.  ``snapshots`` holds the start rows by
+    table name; without it all tables start empty.
+    """
+    states = {source: BucketedState(spark, f"{root}/{t.name}") for source, t in tables.items()}
+    topics = F.substring_index("topic", ".", -1).isin(*tables)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode(spread(batch), list(tables.values())).persist()
+        try:
+            found = {r[0] for r in decoded.select("source_table").distinct().collect()}
+
+            def write(source: str) -> None:
+                t, state = tables[source], states[source]
+                if source in found or state.latest(before=batch_id) is None:
+                    merge_batch(state, decoded, t, batch_id, (snapshots or {}).get(t.name))
+                else:
+                    state.keep(batch_id)
+
+            _together(*[lambda source=source: write(source) for source in tables])
+        finally:
+            decoded.unpersist()
+
+    return _start(stream.where(topics), handle, StreamPaths(root), trigger, f"mirrors_{root}")
+
+
 def batch_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Per micro-batch of a mirror: messages by op, rejects, and visible rows
     before and after the batch."""

@@ -78,6 +78,10 @@ class BucketedState:
                  for b in (held if only is None else only) if held[b][0] is not None]
         return self.spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
 
+    def keep(self, version: int) -> None:
+        """Give the newest contents below ``version`` this number as well."""
+        self._publish(version, self.contents(self.latest(before=version)))
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")
 
@@ -96,7 +100,7 @@ class BucketedState:
             # One small number a bucket reaches the driver, never a key.
             touched = [r[0] for r in changes.select(self._bucket(len(held))).distinct().collect()]
             if not touched:
-                self._publish(version, held)
+                self.keep(version)
                 return self.rows(version)
             stored = self.read(base, touched)
             merged = M.merge_states(changes) if stored is None else M.merge_into(stored, changes)
