@@ -119,10 +119,9 @@ def seller_revenue_orders(sales: DataFrame) -> DataFrame:
     return seller_totals(sales).select("seller_id", "revenue", "orders", "lines")
 
 
-def _calendar_bounds(sales: DataFrame):
-    """The global first and last month with sales, from one scalar subquery."""
-    bounds = sales.select(F.struct(F.min(_month(sales)).alias("first"),
-                                   F.max(_month(sales)).alias("last"))).scalar()
+def _calendar_bounds(months: DataFrame):
+    """The first and last ``month`` of a frame, from one scalar subquery."""
+    bounds = months.select(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
     first, last = bounds.getField("first"), bounds.getField("last")
     n_months = (F.months_between(last, first).cast("int") + 1)
     return first, last, n_months
@@ -131,14 +130,15 @@ def _calendar_bounds(sales: DataFrame):
 def category_growth(sales: DataFrame) -> DataFrame:
     """Month-on-month distinct paid orders per category, months without orders as 0.
 
-    Each category's calendar is generated from the global first and last
-    month with ``sequence``; the window that computes the previous month is
-    partitioned by category and holds one row per month.
+    The orders per category and month are checkpointed, so that the sales are
+    joined once.  Each category's calendar is generated from the global first
+    and last month with ``sequence``; the window that computes the previous
+    month is partitioned by category and holds one row per month.
     """
-    first, last, _ = _calendar_bounds(sales)
     monthly = (sales.select("category_id", _month(sales).alias("month"), "order_id").distinct()
-               .groupBy("category_id", "month").agg(F.count(F.lit(1)).alias("orders")))
-    cats = sales.select("category_id").distinct()
+               .groupBy("category_id", "month").agg(F.count(F.lit(1)).alias("orders"))).checkpoint()
+    first, last, _ = _calendar_bounds(monthly)
+    cats = monthly.select("category_id").distinct()
     grid = cats.select("category_id", F.explode(
         F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
     m = monthly.withColumnRenamed("category_id", "m_category").withColumnRenamed("month", "m_month")
@@ -155,35 +155,37 @@ def category_growth(sales: DataFrame) -> DataFrame:
                       change.alias("change"), growth.alias("growth"))
 
 
+def seller_months(sales: DataFrame) -> DataFrame:
+    """Distinct orders and revenue per seller and month, checkpointed: a table of a
+    few rows per seller that revenue, trend and stability are read from."""
+    return (sales.groupBy("seller_id", _month(sales).alias("month"))
+            .agg(F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue"))).checkpoint()
+
+
 def seller_revenue_percentile(sales: DataFrame, top_band: float = 0.90) -> DataFrame:
-    """Each seller's ascending percent rank of revenue among sellers with sales."""
+    """Each seller's ascending percent rank of revenue among sellers with sales.
+    ``sales`` may be their :func:`seller_months`."""
     per = sales.groupBy("seller_id").agg(money(F.sum("revenue")).alias("revenue"))
     ranked = with_percent_rank(per, "revenue", "percentile")
     return ranked.select("seller_id", "revenue", "percentile",
                          (F.col("percentile") >= top_band).alias("top_band"))
 
 
-def _seller_month_sums(sales: DataFrame) -> DataFrame:
-    """Per seller: sums over its months with sales of x, y, x*y and y*y, where x is
-    the month index from the global first month and y the month's distinct orders
-    or revenue.  Empty months contribute 0 to every sum."""
-    first, _, n_months = _calendar_bounds(sales)
-    monthly = (sales.groupBy("seller_id", _month(sales).alias("month"))
-               .agg(F.count_distinct("order_id").alias("orders"),
-                    F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")))
+def _seller_month_sums(monthly: DataFrame) -> DataFrame:
+    """Per seller: sums over its months with sales of y and x*y, where x is the
+    month index from the global first month and y the month's distinct orders, and
+    of its revenue in cents and that squared.  Empty months contribute 0 to every
+    sum, and all sums are exact."""
+    first, _, n_months = _calendar_bounds(monthly)
     x = F.months_between(F.col("month"), first).cast("long")
-    dated = F.col("month").isNotNull()
+    cents = (F.col("revenue") * 100).cast("decimal(19,0)")
     # Lines without an order date belong to no calendar month: the seller is
     # kept, but they add nothing to the monthly sums.
-    zero = F.lit(0)
+    total = lambda value: F.coalesce(F.sum(F.when(F.col("month").isNotNull(), value)), F.lit(0))
     return (monthly.withColumn("x", x)
             .groupBy("seller_id")
-            .agg(F.coalesce(F.sum(F.when(dated, F.col("x") * F.col("orders"))), zero).alias("sxy"),
-                 F.coalesce(F.sum(F.when(dated, F.col("orders"))), zero).alias("sy"),
-                 F.coalesce(F.sum(F.when(dated, F.col("revenue").cast("double"))),
-                            F.lit(0.0)).alias("rev_sum"),
-                 F.coalesce(F.sum(F.when(dated, F.col("revenue").cast("double") ** 2)),
-                            F.lit(0.0)).alias("rev_sq"))
+            .agg(total(F.col("x") * F.col("orders")).alias("sxy"), total(F.col("orders")).alias("sy"),
+                 total(cents).alias("cents"), total(cents * cents).alias("squares"))
             .withColumn("months", n_months))
 
 
@@ -194,7 +196,10 @@ def seller_order_trend(sales: DataFrame) -> DataFrame:
     (M*Sxx - Sx^2); the numerator is an exact integer, so the trend's sign is
     exact.  One month gives slope 0.
     """
-    s = _seller_month_sums(sales)
+    return _order_trend(_seller_month_sums(seller_months(sales)))
+
+
+def _order_trend(s: DataFrame) -> DataFrame:
     m = F.col("months").cast("long")
     sx = m * (m - 1) / 2
     sxx = (m - 1) * m * (2 * m - 1) / 6
@@ -208,12 +213,17 @@ def seller_order_trend(sales: DataFrame) -> DataFrame:
 
 
 def seller_revenue_stability(sales: DataFrame) -> DataFrame:
-    """Population standard deviation over mean of zero-filled monthly revenue."""
-    s = _seller_month_sums(sales)
-    m = F.col("months").cast("double")
-    mean = F.col("rev_sum") / m
-    var = F.greatest(F.col("rev_sq") / m - mean * mean, F.lit(0.0))
-    sd = F.sqrt(var)
+    """Population standard deviation over mean of zero-filled monthly revenue;
+    exactly 0 for a seller with equal months."""
+    return _revenue_stability(_seller_month_sums(seller_months(sales)))
+
+
+def _revenue_stability(s: DataFrame) -> DataFrame:
+    m, cents = F.col("months"), F.col("cents").cast("decimal(19,0)")
+    mean = cents.cast("double") / 100 / m
+    # The squared deviations times the number of months, as a whole number.
+    spread = m.cast("decimal(5,0)") * F.col("squares").cast("decimal(32,0)") - cents * cents
+    sd = F.sqrt(spread.cast("double")) / 100 / m
     return s.select("seller_id", mean.alias("mean_monthly_revenue"),
                     sd.alias("stddev_monthly_revenue"),
                     F.when(mean != 0, sd / mean).alias("instability"))
@@ -260,9 +270,11 @@ def seller_segments(sales: DataFrame, lines: DataFrame, risk_rate: float = 0.03,
     session's checkpoint folder, so the classification and the median read
     them once instead of recomputing the sales joins for each.
     """
-    pct = seller_revenue_percentile(sales).select("seller_id", "percentile")
-    trend = seller_order_trend(sales).select("seller_id", "slope")
-    stab = seller_revenue_stability(sales).select("seller_id", "instability")
+    monthly = seller_months(sales)
+    sums = _seller_month_sums(monthly)
+    pct = seller_revenue_percentile(monthly).select("seller_id", "percentile")
+    trend = _order_trend(sums).select("seller_id", "slope")
+    stab = _revenue_stability(sums).select("seller_id", "instability")
     rate = return_rate(lines).select("seller_id", "return_rate")
     base = pct
     for feature, how in ((trend, "inner"), (stab, "inner"), (rate, "left")):

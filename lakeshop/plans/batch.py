@@ -18,7 +18,7 @@ from ..operators import star as S
 from ..session import new_run_dir
 from ..sources.jdbc import row_count_jdbc, write_jdbc
 from ..sources.landing import parse_records, read_csv, source_of, write_csv
-from ..sources.snapshot import conform, read_table, table_path
+from ..sources.snapshot import conform, read_raw, read_table
 from ..tables import LANDING_TABLES, SNAPSHOT_TABLES, table
 
 EXTRACT_TABLES = ["sellers", "customers", "products", "shop_orders", "order_items", "payments",
@@ -79,10 +79,15 @@ def check_order_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_census(spark: SparkSession, folder: str, names=None, fmt: str = "parquet") -> DataFrame:
     """Row count per table of a layer and a total; a table that cannot be
-    opened or read to its end counts 0."""
+    opened or read to its end counts 0.
+
+    A count alone would only read what files say about themselves, so the
+    values of every column are read as well."""
     def count(n: str) -> tuple:
         try:
-            return (n, spark.read.format(fmt).load(table_path(folder, n, fmt)).count())
+            df = read_raw(spark, folder, n, fmt)
+            values = F.bit_xor(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns))).alias("values")
+            return (n, df.agg(F.count(F.lit(1)).alias("rows"), values).first()["rows"])
         except Exception:
             return (n, 0)
 
@@ -94,13 +99,13 @@ def layer_census(spark: SparkSession, folder: str, names=None, fmt: str = "parqu
 
 def bronze_to_silver(spark: SparkSession, folder: str, out: str | None = None,
                      names=None) -> DataFrame:
-    """Copy each bronze table to silver unchanged; a table that fails is
-    reported as failed with 0 rows and the rest still complete."""
+    """Copy each bronze table to silver unchanged, with all columns that it has; a
+    table that fails is reported as failed with 0 rows and the rest still complete."""
     out = out or new_run_dir(spark, "silver")
 
     def copy(n: str) -> tuple:
         try:
-            return (n, _write_counted(read_table(spark, folder, n), f"{out}/{n}.parquet"), "ok")
+            return (n, _write_counted(read_raw(spark, folder, n), f"{out}/{n}.parquet"), "ok")
         except Exception:
             return (n, 0, "failed")
 
@@ -215,7 +220,7 @@ def warehouse_refresh(spark: SparkSession, folder: str, out: str | None = None)
     failed = [r.table_name for r in bronze if r.status == "failed"]
     if failed:
         raise RuntimeError(f"bronze load failed for {failed}; later steps not run")
-    _per_table(lambda n: _write_counted(read_table(spark, f"{out}/bronze", n),
+    _per_table(lambda n: _write_counted(read_raw(spark, f"{out}/bronze", n),
                                         f"{out}/silver/{n}.parquet"), names)
     star = build_star({n: read_table(spark, f"{out}/silver", n) for n in names})
     counts = _per_table(lambda name: _write_counted(star[name], f"{out}/star/{name}"), star)

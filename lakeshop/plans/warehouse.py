@@ -2,9 +2,9 @@
 
 Each job takes a session and the folder holding the tables, reads what it
 needs under the declared schemas and returns a DataFrame; nothing is
-collected.  Only ``seller_segments`` and ``loyal_customers`` run work up
-front: they checkpoint their per-seller or per-customer tables to the
-session's checkpoint folder.
+collected.  Jobs that read a small aggregate several times (orders per category
+and month, sales per seller and month, features per seller or customer) run it up
+front and checkpoint it to the session's checkpoint folder.
 Parameters that shape a result (top n, grain, cut-offs) are keyword
 arguments with the documented defaults.
 """
@@ -115,6 +115,7 @@ def seller_revenue_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_growth(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
     return A.category_growth(_sales(spark, folder))
 
 
@@ -123,10 +124,12 @@ def seller_revenue_percentile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_order_trend(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
     return A.seller_order_trend(_sales(spark, folder))
 
 
 def seller_revenue_stability(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
     return A.seller_revenue_stability(_sales(spark, folder))
 
 

@@ -2,12 +2,15 @@
 
 import base64
 import datetime
+import decimal
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshop.functions.columns import base64_decimal
+from lakeshop.operators import analytics as A
 from lakeshop.operators.changes import RAW_SCHEMA, decode
 from lakeshop.plans import batch, warehouse
 from lakeshop.sources import landing
@@ -89,3 +92,22 @@ def test_values_cut_off_anywhere_are_malformed(spark, keys_only):
     raw = spark.createDataFrame([("a.b.Sellers", 0, n, None, v and v.encode() if v != "" else b"", None) for n, (v, _) in enumerate(messages)], RAW_SCHEMA)
     found = decode(raw, keys_only=keys_only).orderBy("offset").select("status").collect()
     assert [(v, r.status) for (v, _), r in zip(messages, found)] == messages
+
+
+def test_damaged_data_counts_nothing_and_added_columns_stay(spark, sf0001, scratch):
+    payments = f"{scratch}/payments.parquet"
+    shutil.copyfile(f"{sf0001}/payments.parquet", payments)
+    with open(payments, "r+b") as f:  # damage the data, not the footer with its row count
+        f.seek(200)
+        f.write(b"\xff" * 2_000)
+    spark.range(3).withColumn("added", F.lit("x")).write.parquet(f"{scratch}/sellers.parquet")
+    census = {r.table_name: r.row_count for r in batch.layer_census(spark, scratch, ["payments", "sellers"]).collect()}
+    assert census["payments"] == 0 and census["sellers"] == 3
+    batch.bronze_to_silver(spark, scratch, f"{scratch}/silver", ["sellers"])
+    assert spark.read.parquet(f"{scratch}/silver/sellers.parquet").columns == ["id", "added"]
+
+
+def test_equal_months_are_perfectly_stable(spark):
+    rows = [(s, 20230100 + 100 * m + 1, 10 * s + m, decimal.Decimal(f"{97 * s + 1}.{s:02d}")) for s in range(1, 41) for m in range(7)]
+    sales = spark.createDataFrame(rows, "seller_id long, order_date_key int, order_id long, revenue decimal(18,2)")
+    assert {r.stddev_monthly_revenue for r in A.seller_revenue_stability(sales).collect()} == {0.0}
