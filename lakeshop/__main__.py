@@ -19,10 +19,10 @@ import inspect
 import signal
 import threading
 
-from .plans import batch, changes, history, live, streams, warehouse
+from .plans import batch, changes, history, live, phased, streams, warehouse
 from .session import build_session
 
-_MODULES = [live, streams, batch, warehouse, history, changes]
+_MODULES = [live, phased, streams, batch, warehouse, history, changes]
 
 
 def jobs() -> dict:

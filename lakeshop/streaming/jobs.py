@@ -62,7 +62,7 @@ class StreamPaths:
         return f"{self.root}/metrics"
 
 
-def _together(*writes) -> list:
+def run_together(*writes) -> list:
     """Run a micro-batch's independent writes as concurrent Spark jobs and give
     their results; any failure fails the batch, so the stream retries it as a whole."""
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -103,7 +103,7 @@ def start_mirror(spark: SparkSession, stream: DataFrame, t: Table, paths: Stream
             if keep_rejects:
                 writes.append(lambda: append_once(rejects(decoded, with_ingest_date=True), paths.rejects,
                                                   ["topic", "partition", "offset"], "ingest_date", batch_id))
-            rows_after = _together(*writes)[0]
+            rows_after = run_together(*writes)[0]
             # One row of counts per batch: its messages by op and the visible rows after it.
             (batch_counts(decoded)
              .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*",
@@ -139,7 +139,7 @@ def start_mirrors(spark: SparkSession, stream: DataFrame, root: str, snapshots:
                 else:
                     state.keep(batch_id)
 
-            _together(*[lambda source=source: write(source) for source in tables])
+            run_together(*[lambda source=source: write(source) for source in tables])
         finally:
             decoded.unpersist()
 
@@ -183,7 +183,7 @@ def start_scd4(spark: SparkSession, stream: DataFrame, dim: Dimension, paths: St
             hist = history_rows(decoded, dim).withColumn("change_date", F.to_date("change_time"))
             ev = M.event_states(dimension_events(decoded, dim))
             seed = None if start is None else M.snapshot_states(start, dim.key)
-            _together(
+            run_together(
                 lambda: append_once(hist, paths.history, ["partition", "offset"], "change_date", batch_id),
                 lambda: state.merge(ev, batch_id, seed))
         finally:
@@ -229,7 +229,7 @@ def start_decoder(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
         decoded = decode(spread(batch), keys_only=True).persist()
         try:
             view = decoded_view(decoded).withColumn("ingest_date", instant_utc_date("broker_time"))
-            _together(
+            run_together(
                 lambda: append_once(view, paths.log, ["topic", "partition", "offset"], "ingest_date",
                                     batch_id),
                 lambda: append_once(rejects(decoded, with_ingest_date=True), paths.rejects,

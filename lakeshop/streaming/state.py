@@ -82,7 +82,7 @@ class BucketedState:
         """Give the newest contents below ``version`` this number as well."""
         self._publish(version, self.contents(self.latest(before=version)))
 
-    def _bucket(self, buckets: int) -> Column:
+    def bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")
 
     def merge(self, changes: DataFrame, version: int, seed: DataFrame | None = None) -> int:
@@ -98,14 +98,14 @@ class BucketedState:
         else:
             held = self.contents(base)
             # One small number a bucket reaches the driver, never a key.
-            touched = [r[0] for r in changes.select(self._bucket(len(held))).distinct().collect()]
+            touched = [r[0] for r in changes.select(self.bucket(len(held))).distinct().collect()]
             if not touched:
                 self.keep(version)
                 return self.rows(version)
             stored = self.read(base, touched)
             merged = M.merge_states(changes) if stored is None else M.merge_into(stored, changes)
         path = f"{self.root}/data/version={version}"
-        (merged.withColumn("bucket", self._bucket(len(held))).hint("rebalance", "bucket")
+        (merged.withColumn("bucket", self.bucket(len(held))).hint("rebalance", "bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(path))
         written = self.spark.read.schema("cd_op string, in_start boolean, bucket int").parquet(path)
         counts = written.groupBy("bucket").agg(F.count_if(M.ordered_exists()).alias("n")).collect()
