@@ -246,7 +246,11 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
 
     kept = firsts.join(repeated, "line", "left_anti").select(F.col("line").alias("kept"), "first")
     gone = lines.join(kept, (F.col("line") == F.col("kept")) & F.struct("id", "number").eqNullSafe(F.col("first")), "left_anti")
-    numbers = gone.groupBy(F.col("id").alias("_id")).agg(F.collect_set("number").alias("_gone"))
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_gone", i.cast("long"))), "\n")
-    cut = docs.join(numbers, F.col(id) == F.col("_id"), "left").withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(left))
-    return (cut.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut).select(*docs.columns)
+    # The rows travel in one column, so that no name of theirs can clash.
+    numbers = gone.groupBy("id").agg(F.collect_set("number").alias("gone"))
+    rows = docs.select(F.col(id).alias("id"), F.struct("*").alias("row")).join(numbers, "id", "left")
+    old = F.col("row").getField(text)
+    left = F.array_join(F.filter(F.split(old, "\n"), lambda x, i: ~F.array_contains("gone", i.cast("long"))), "\n")
+    cut = rows.select("row", F.when(F.col("gone").isNull(), old).otherwise(left).alias("text"))
+    new = {text: F.col("text")} | ({"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return cut.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

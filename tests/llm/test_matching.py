@@ -138,3 +138,11 @@ def test_small_sources_get_their_share(spark, sizes):
     assert len(found) == len(sizes)
     for r in found:
         assert abs(r.taken - r.target) <= max(2, r.target / 16), r
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    rows = [(1, "one line\nanother line", "x", 7, 3), (2, "a third line\none line", None, None, 4), (None, None, "z", 1, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _gone int, id int")
+    found = line_dedup.drop_repeated_lines(docs)
+    assert found.columns == docs.columns
+    assert sorted_rows(found) == sorted([rows[0], (2, "a third line", None, None, 4), rows[2]], key=repr)
