@@ -399,3 +399,35 @@ def approx_order_value_percentiles(sales: DataFrame, accuracy: int = 10000) -> D
     per = orders.groupBy("month").agg(F.count(F.lit(1)).alias("orders"), qs.alias("q"))
     return per.select("month", "orders", *[money(F.col("q")[i]).alias(n)
                                            for i, n in enumerate(("p25", "p50", "p75", "p99"))])
+
+
+def seller_return_reasons(reason_fact: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Distinct orders per seller, reason type and cause, with their share of the
+    seller's distinct orders of that type.  An order with two causes counts under both."""
+    named = reasons.select("reason_id", "reason_type", _cause().alias("cause"))
+    orders = reason_fact.select("reason_id", "seller_id", "order_id").join(named, "reason_id")
+    per = (orders.select("seller_id", "reason_type", "cause", "order_id").distinct()
+           .groupBy("seller_id", "reason_type", "cause").agg(F.count(F.lit(1)).alias("orders")))
+    total = orders.groupBy(F.col("seller_id").alias("s"), F.col("reason_type").alias("t")).agg(
+        F.count_distinct("order_id").alias("all_orders"))
+    return (per.join(total, F.col("seller_id").eqNullSafe(F.col("s")) & (F.col("reason_type") == F.col("t")))
+            .select("seller_id", "reason_type", "cause", "orders",
+                    (F.col("orders") / F.col("all_orders")).cast("double").alias("share")))
+
+
+def first_order_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers by the month of their first paid order, and how many of them ordered again."""
+    known = sales.where(F.col("customer_id").isNotNull() & F.col("order_date_key").isNotNull())
+    customers = (known.groupBy("customer_id")
+                 .agg(F.min(_month(known)).alias("cohort_month"), F.count_distinct("order_id").alias("orders")))
+    again = F.count_if(F.col("orders") > 1)
+    return customers.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("customers"), again.alias("repeat_customers"),
+        (again / F.count(F.lit(1))).cast("double").alias("repeat_rate"))
+
+
+def seller_ratings(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Number and mean of the ratings from 1 to 5 of each seller's products."""
+    counted = reviews.where(F.col("rating").between(1, 5)).select("product_id", "rating")
+    return (counted.join(products.select("product_id", "seller_id"), "product_id").groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("mean_rating")))

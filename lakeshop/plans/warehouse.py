@@ -11,12 +11,14 @@ arguments with the documented defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import analytics as A
 from ..operators import star as S
 from ..session import work_dir
+from ..sources.landing import parse_records, source_of
 from ..sources.snapshot import read_table
+from ..tables import REVIEWS
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -173,3 +175,20 @@ def approx_distinct_buyers_per_seller(spark: SparkSession, folder: str) -> DataF
 
 def approx_order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_order_value_percentiles(_sales(spark, folder))
+
+
+def seller_return_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why orders of each seller were returned or cancelled."""
+    return A.seller_return_reasons(_reason_fact(spark, folder), _t(spark, folder, "reasons"))
+
+
+def customer_first_order_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each month's newcomers ordered again."""
+    return A.first_order_cohorts(_sales(spark, folder))
+
+
+def seller_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per seller from the reviews that arrive as landing CSV."""
+    records = spark.read.parquet(f"{folder.rstrip('/')}/landing_records.parquet").dropDuplicates(["file_name", "record_no"])
+    reviews, _ = parse_records(records.where(source_of(F.col("file_name")) == REVIEWS.source), REVIEWS)
+    return A.seller_ratings(reviews, _t(spark, folder, "products"))

@@ -270,3 +270,19 @@ SELECT month, CAST(count(*) AS BIGINT) AS orders,
        CAST(quantile_disc(value, 0.75) AS DECIMAL(18,2)) AS p75,
        CAST(quantile_disc(value, 0.99) AS DECIMAL(18,2)) AS p99
 FROM ov GROUP BY month"""
+
+SELLER_RETURN_REASONS = f"""
+WITH f AS ({FACT_ORDER_REASON}),
+o AS (SELECT DISTINCT f.seller_id, r.reason_type, lower(trim(r.reason_description)) AS cause, f.order_id
+      FROM f JOIN reasons r ON r.reason_id = f.reason_id),
+total AS (SELECT seller_id, reason_type, count(DISTINCT order_id) AS n FROM o GROUP BY ALL)
+SELECT o.seller_id, o.reason_type, o.cause, count(*) AS orders, count(*) / any_value(total.n) AS share
+FROM o JOIN total ON total.seller_id IS NOT DISTINCT FROM o.seller_id AND total.reason_type = o.reason_type
+GROUP BY o.seller_id, o.reason_type, o.cause"""
+
+CUSTOMER_FIRST_ORDER_COHORTS = _SALES + """,
+c AS (SELECT customer_id, CAST(min(month) AS DATE) AS cohort_month, count(DISTINCT order_id) AS n FROM sales
+      WHERE customer_id IS NOT NULL AND order_date_key IS NOT NULL GROUP BY customer_id)
+SELECT cohort_month, count(*) AS customers, count(*) FILTER (WHERE n > 1) AS repeat_customers,
+       count(*) FILTER (WHERE n > 1) / count(*) AS repeat_rate
+FROM c GROUP BY cohort_month"""

@@ -68,3 +68,11 @@ def test_csv_to_bronze_reports_empty_and_missing_tables(spark, sf001, scratch):
     assert got["sellers"] == (sellers, "ok")
     assert got["categories"] == (0, "empty")
     assert got["payments"] == (0, "failed")
+
+
+def test_ratings_by_hand(spark):
+    from lakeshop.operators.analytics import seller_ratings
+    # Made-up reviews: ratings outside 1 to 5, no rating, a missing product, and a product without a seller.
+    reviews = spark.createDataFrame([(1, 5), (1, 2), (1, 0), (1, None), (2, 4), (3, 1), (3, 1), (9, 5), (None, 5), (1, 6)], "product_id long, rating int")
+    products = spark.createDataFrame([(1, 10), (2, 10), (3, None), (4, 11)], "product_id long, seller_id long")
+    assert {tuple(r) for r in seller_ratings(reviews, products).collect()} == {(10, 3, 11 / 3), (None, 2, 1.0)}
