@@ -2,7 +2,9 @@
 
 Most words of a corpus are frequent. A compact table of the token counts of
 frequent words goes to every worker; words it lacks are encoded once by each
-worker and kept there. No word is ever shuffled.
+worker and kept there. No text and no word is ever shuffled: to find the
+frequent words, every task sends the hashes and counts of its own most frequent
+ones.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeshop.llm.vocabulary import CACHE_WORDS, HashTable, distinct_words, load_tokenizer
 from lakeshop.llm.words import add_from_text, find_words, slices
 
-SAMPLE_TEXTS = 2_000
+TASK_WORDS = 1 << 13
 FREQUENT_WORDS = 1 << 16
 
 
@@ -30,24 +33,34 @@ def _worker_table(file: str) -> HashTable:
     return HashTable(np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
-def frequent_word_lengths(docs: DataFrame, vocabulary: str, text: str = "text", texts: int = SAMPLE_TEXTS, words: int = FREQUENT_WORDS) -> HashTable:
-    """Token counts of the `words` most frequent words of the first `texts` texts at hand.
+def frequent_word_lengths(docs: DataFrame, vocabulary: str, text: str = "text", words: int = FREQUENT_WORDS, task_words: int = TASK_WORDS) -> HashTable:
+    """Token counts of the `words` most frequent words of all texts.
 
-    The sample decides only how often the first tier hits, never a count.
+    Every task counts its words and names its `task_words` most frequent ones.
+    A task with many different words forgets its rarest now and then. Both
+    decide only how often the first tier hits, never a count.
     """
 
+    best = lambda seen, most: sorted(seen, key=lambda k: (-seen[k][1], k))[:most]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, list] = {}
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 starts, sizes, hashes, _ = find_words(data, offsets)
                 keys, first, count = np.unique(hashes, return_index=True, return_counts=True)
-                for k, w, n in zip(keys.tolist(), distinct_words(data, starts, sizes, first), count.tolist()):
+                # Words that a slice has only once are seldom frequent; a slice of few words keeps all.
+                often = np.flatnonzero(count > 1) if len(keys) > task_words else np.arange(len(keys))
+                for k, w, n in zip(keys[often].tolist(), distinct_words(data, starts, sizes, first[often]), count[often].tolist()):
                     seen.setdefault(k, [w, 0])[1] += n
-        best = sorted(seen, key=lambda k: (-seen[k][1], k))[:words]
-        yield pa.RecordBatch.from_arrays([pa.array(np.array(best, np.uint64).view(np.int64)), pa.array(_lengths(vocabulary, [seen[k][0] for k in best]))], names=["word", "tokens"])
-
-    rows = docs.select(text).limit(texts).mapInArrow(run, "word long, tokens long").limit(words).toArrow().to_pydict()
+                if len(seen) > 8 * task_words:
+                    seen = {k: seen[k] for k in best(seen, 4 * task_words)}
+        top = best(seen, task_words)
+        columns = [np.array(top, np.uint64).view(np.int64), _lengths(vocabulary, [seen[k][0] for k in top]), np.array([seen[k][1] for k in top], np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "tokens", "times"])
+
+    found = docs.select(text).mapInArrow(run, "word long, tokens long, times long").groupBy("word").agg(F.min("tokens").alias("tokens"), F.sum("times").alias("times"))
+    rows = found.orderBy(F.desc("times"), "word").limit(words).select("word", "tokens").toArrow().to_pydict()
     keys, tokens = np.array(rows["word"], np.int64).view(np.uint64), np.array(rows["tokens"], np.int64)
     order = np.unique(keys, return_index=True)[1]
     return HashTable(keys[order], tokens[order])
