@@ -66,7 +66,7 @@ def _width(vocabulary: str, end: int) -> str:
 
 
 def train_dictionary(docs: DataFrame, vocabulary: str, text: str, end: int) -> bytes:
-    """A dictionary from the first SAMPLE_BYTES of the ids of up to DICTIONARY_TEXTS texts.
+    """A dictionary from the first SAMPLE_BYTES of the ids of about DICTIONARY_TEXTS texts from all over the table.
 
     The sample affects the size of the store, not its contents. Too few texts
     to train on serve as the dictionary themselves.
@@ -77,7 +77,9 @@ def train_dictionary(docs: DataFrame, vocabulary: str, text: str, end: int) -> b
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([x.astype(width).tobytes()[:SAMPLE_BYTES] for x in _encode(vocabulary, batch.column(0))], pa.binary())], names=["ids"])
 
-    sample = docs.select(text).where(F.length(text) > 0).limit(DICTIONARY_TEXTS).mapInArrow(run, "ids binary")
+    # Every task draws its share and encodes it in place, so no text is shuffled.
+    share = min(1.0, DICTIONARY_TEXTS / max(docs.count(), 1))
+    sample = docs.select(text).sample(share, seed=0).where(F.length(text) > 0).mapInArrow(run, "ids binary")
     samples = [bytes(r.ids) for r in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
