@@ -211,11 +211,20 @@ def fit(pages: DataFrame, id: str = "page_id", html: str = "html") -> Labeller:
     """Train on up to TRAINING_PAGES pages, drawn by a hash of their id, of up to TRAINING_CHARACTERS each.
 
     They are drawn from all pages that mark an article; if there are none, from
-    all others, of which longer ones are cut.
+    all others. Of a longer page, the part around the mark serves.
     """
-    draw = lambda some: [r[1] for r in some.select(id, html).orderBy(F.xxhash64(id), id).limit(TRAINING_PAGES).collect()]
-    marked = draw(pages.where((F.length(html) <= TRAINING_CHARACTERS) & F.col(html).rlike(MARKED)))
-    return train(marked or draw(pages.where(F.length(html) > 0).withColumn(html, F.substring(html, 1, TRAINING_CHARACTERS))))
+    page, content = F.col(html), F.xxhash64(html)
+
+    def draw(some: DataFrame) -> list[str]:
+        # Pages are chosen by small numbers, so that only the chosen ones ever leave their tasks.
+        chosen = [r[0] for r in some.select(content.alias("content"), F.xxhash64(id).alias("draw"), id).orderBy("draw", id, "content").limit(TRAINING_PAGES).collect()]
+        first = F.greatest(F.regexp_instr(page, F.lit(MARKED)) - TRAINING_CHARACTERS // 2, F.lit(1))
+        part = F.when(F.length(page) <= TRAINING_CHARACTERS, page).otherwise(F.substring(page, first, F.lit(TRAINING_CHARACTERS)))
+        found = some.where(content.isin(chosen)).groupBy(content.alias("content")).agg(F.min(part).alias("part")).collect()
+        parts = {r.content: r.part for r in found}
+        return [parts[c] for c in chosen]
+
+    return train(draw(pages.where(page.rlike(MARKED))) or draw(pages.where(F.length(page) > 0)))
 
 
 def extract(pages: DataFrame, net: Labeller, html: str = "html", keep_html: bool = False) -> DataFrame:
