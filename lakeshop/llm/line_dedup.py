@@ -250,7 +250,10 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     numbers = gone.groupBy("id").agg(F.collect_set("number").alias("gone"))
     rows = docs.select(F.col(id).alias("id"), F.struct("*").alias("row")).join(numbers, "id", "left")
     old = F.col("row").getField(text)
-    left = F.array_join(F.filter(F.split(old, "\n"), lambda x, i: ~F.array_contains("gone", i.cast("long"))), "\n")
-    cut = rows.select("row", F.when(F.col("gone").isNull(), old).otherwise(left).alias("text"))
+    # The numbers left are found by hashing, so the cost grows with the lines of a document, not with their square.
+    split = rows.select("row", "gone", F.when(F.col("gone").isNotNull(), F.split(old, "\n")).alias("lines"))
+    numbers_left = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("lines").cast("long") - 1), "gone")
+    left = F.array_join(F.transform(numbers_left, lambda i: F.get("lines", i.cast("int"))), "\n")
+    cut = split.select("row", F.when(F.col("gone").isNull(), old).otherwise(left).alias("text"))
     new = {text: F.col("text")} | ({"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return cut.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

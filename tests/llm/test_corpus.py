@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from lakeshop.llm import bpe, html_blocks, jaccard, licences, line_dedup, main_text, mixing, quality, token_counts, token_store, vector_search
 from lakeshop.llm.components import components
 from lakeshop.llm.vocabulary import tokenizer_file
+from lakeshop.llm.words import find_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -158,6 +159,21 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert line_dedup.drop_repeated_lines(found.where("false")).count() == 0
 
 
+def test_a_document_of_very_many_lines(spark):
+    lines = [f"line {i // 2}" if i % 3 else "" for i in range(200_000)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first().text
+    seen = set()
+    assert found == "\n".join(x for x in lines if not x or not (x in seen or seen.add(x)))
+
+
+def test_frequent_words_come_from_all_texts(spark):
+    texts = spark.range(4_000).select(F.when(F.col("id") < 2_000, "early word").otherwise("late late word").alias("text")).repartition(8)
+    table = token_counts.frequent_word_lengths(texts, tokenizer_file(WORDS), words=2, task_words=3)
+    data = b"late word early"
+    hashes = find_words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[2]
+    assert table.find(hashes)[0].tolist() == [True, True, False]
+
+
 def test_long_lines_near_an_earlier_shorter_one_go(spark):
     line = "0123456789abcdefghijklmnopqrstuvwxyzABCDEF"
     rows = [(1, line[:38]), (2, line[:39]), (3, line[:40]), (4, line[:41]), (5, line[1:40])]
@@ -272,6 +288,11 @@ def test_training_pages_are_those_that_mark_an_article(spark, monkeypatch):
     monkeypatch.setattr(main_text, "train", lambda drawn: drawn)
     assert main_text.fit(pages) == ["<article>seven</article>"]
     assert len(main_text.fit(pages.where("page_id <> 7"))) == main_text.TRAINING_PAGES
+    # A page whose article lies far into it trains too, by the part around its mark.
+    filler = "<p>menu</p>" * 40_000
+    long = spark.createDataFrame([(1, f"{filler}<article>far</article>{filler}"), (2, None), (None, "<p>other")], "page_id long, html string")
+    (part,) = main_text.fit(long)
+    assert "<article>far</article>" in part and len(part) == main_text.TRAINING_CHARACTERS
 
 
 def test_pipeline_keeps_clean_documents(spark, sf0001):
