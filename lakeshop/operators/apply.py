@@ -80,12 +80,13 @@ def merge_into(state: DataFrame, batch_states: DataFrame) -> DataFrame:
 
     Only keys that the batch touches can change, so rows of other keys pass
     through an anti join.  Spark broadcasts the touched keys when they are few,
-    and then only the rows to merge are shuffled.
+    and then only the rows to merge are shuffled.  Images may have gained or
+    lack columns; these are null where a row has none.
     """
     keys = batch_states.select("key").where(F.col("key").isNotNull()).distinct()
     untouched = state.join(keys, "key", "left_anti")
-    changed = merge_states(state.join(keys, "key", "left_semi").unionByName(batch_states))
-    return untouched.unionByName(changed.select(*state.columns))
+    changed = merge_states(state.join(keys, "key", "left_semi").unionByName(batch_states, allowMissingColumns=True))
+    return untouched.unionByName(changed.select(*state.columns), allowMissingColumns=True)
 
 
 def change_state(snapshot: DataFrame | None, events: DataFrame, key: str) -> DataFrame:

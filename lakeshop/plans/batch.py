@@ -260,6 +260,54 @@ def rewrite_clustered(df: DataFrame, path: str, cluster_by: list, max_files: int
      .write.mode("overwrite").parquet(path))
 
 
+def rewrite_in_grid(df: DataFrame, path: str, columns: list[str], max_files: int = 64) -> None:
+    """Rewrite a table into at most ``max_files`` files, so that a filter on any
+    one of ``columns`` can skip most of them.
+
+    Each column is cut into ranges of about equally many rows, and a file holds
+    the rows of one range of every column.  A value never spans two ranges, so
+    a very frequent one makes larger files, not more to read.  Size
+    ``max_files`` for the files that the readers want.
+    """
+    ranges = max(1, int(max_files ** (1 / len(columns)) + 1e-9))
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = df.agg(*(F.percentile_approx(c, shares or [1.0]).alias(c) for c in columns)).first()
+    place = F.lit(0)
+    for c in columns:
+        cuts = sorted(set(bounds[c] or [])) if shares else []
+        place = place * ranges + sum((F.coalesce(F.col(c) > b, F.lit(False)).cast("int") for b in cuts), F.lit(0))
+    (df.withColumn("grid_cell", place).repartition(max_files, "grid_cell").sortWithinPartitions("grid_cell", *columns)
+     .write.mode("overwrite").partitionBy("grid_cell").parquet(path))
+
+
+def read_shares(stored: DataFrame, columns: list[str]) -> DataFrame:
+    """For each of some columns, the share of a table's files that a filter on one
+    value must read, going by the files' least and greatest values: the mean
+    over the column's values.  Beside it stand the table's rows and files."""
+    spans = [f(c).alias(f"{side}_{c}") for c in columns for side, f in (("low", F.min), ("high", F.max))]
+    files = stored.groupBy(F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows"), *spans)
+    totals = files.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("files")).first()
+
+    def share(c: str) -> tuple:
+        values = stored.select(F.col(c).alias("value")).where("value is not null").distinct()
+        # One row a file: as small as the listing of the table's folder.
+        read = values.join(F.broadcast(files), F.col("value").between(F.col(f"low_{c}"), F.col(f"high_{c}")))
+        found = read.agg(F.count(F.lit(1)).alias("reads"), F.count_distinct("value").alias("distinct")).first()
+        return (c, totals.rows, totals.files, found.reads / found.distinct / totals.files if found.distinct else None)
+
+    return _report(stored.sparkSession, _per_table(share, columns),
+                   "filter_column string, row_count bigint, files bigint, read_share double")
+
+
+def optimize_fact_sales(spark: SparkSession, folder: str, out: str | None = None, max_files: int = 64) -> DataFrame:
+    """Store the sales fact so that reports by order date and reports by product each
+    skip most files, and report how much of it a filter still reads."""
+    out, columns = out or new_run_dir(spark, "fact_sales"), ["order_date_key", "product_id"]
+    sales = build_star(_snapshots(spark, folder))["fact_sales"]
+    rewrite_in_grid(sales, out, columns, max_files)
+    return read_shares(spark.read.schema(sales.schema).parquet(out), columns)
+
+
 def rewrite_clustered_order_items(spark: SparkSession, folder: str, out: str | None = None,
                                   max_files: int = 64) -> DataFrame:
     """order_items rewritten clustered by product and order date; rows unchanged."""
