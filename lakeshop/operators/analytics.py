@@ -431,3 +431,23 @@ def seller_ratings(reviews: DataFrame, products: DataFrame) -> DataFrame:
     counted = reviews.where(F.col("rating").between(1, 5)).select("product_id", "rating")
     return (counted.join(products.select("product_id", "seller_id"), "product_id").groupBy("seller_id")
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("mean_rating")))
+
+
+def category_revenue_share(sales: DataFrame) -> DataFrame:
+    """Each category's revenue and share of all revenue per month, months without sales as 0.
+
+    The share is NULL in months without any revenue.  Sales are joined once: the
+    rest works on the checkpointed revenue per category and month.
+    """
+    monthly = (sales.where(F.col("order_date_key").isNotNull()).groupBy("category_id", _month(sales).alias("month"))
+               .agg(F.sum("revenue").alias("revenue"))).checkpoint()
+    first, last, _ = _calendar_bounds(monthly)
+    grid = monthly.select("category_id").distinct().select(
+        "category_id", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
+    m = monthly.withColumnRenamed("category_id", "m_category").withColumnRenamed("month", "m_month")
+    on = F.col("category_id").eqNullSafe(F.col("m_category")) & (F.col("month") == F.col("m_month"))
+    totals = monthly.groupBy("month").agg(F.sum("revenue").cast("double").alias("total"))
+    filled = F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)")
+    share = F.when(F.col("total") != 0, filled.cast("double") / F.col("total"))
+    return (grid.join(m, on, "left").join(totals, "month", "left")
+            .select("category_id", "month", filled.alias("revenue"), share.alias("share")))

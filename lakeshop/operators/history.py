@@ -100,3 +100,42 @@ def order_lifecycle(decoded: DataFrame) -> DataFrame:
     return orders.select("order_id", utc_text_to_ntz("created").alias("placed_at"),
                          *(millis_to_utc_ntz(name).alias(name) for name in STATUS_TIMES.values()),
                          ((F.col("delivered_at") * 1000 - placed) / 3_600_000_000).alias("hours_to_deliver"))
+
+
+def beside(rows: DataFrame, key: str, at: str, value: Column, name: str, later: bool = False) -> DataFrame:
+    """Add column ``name``: the value (never null) of the row before, or after, by time ``at`` among those of the same key.
+
+    ``at`` holds epoch milliseconds, different ones within a key.  A key may hold
+    a large share of all rows, so they are sorted by key and day; across days
+    they meet in a table with one row per key and day.
+    """
+    nearest, order = (F.min_by, F.desc) if later else (F.max_by, F.asc)
+    dated = rows.withColumn("_day", F.floor(F.col(at) / 86_400_000)).withColumn("_value", value)
+    days = dated.groupBy(key, "_day").agg(nearest("_value", at).alias("_edge"))
+    other_day = F.lag("_edge").over(Window.partitionBy(key).orderBy(order("_day")))
+    days = days.select(key, "_day", other_day.alias("_other_day"))
+    same_day = F.lag("_value").over(Window.partitionBy(key, "_day").orderBy(order(at)))
+    return (dated.withColumn("_same_day", same_day).join(days, [key, "_day"])
+            .select(*rows.columns, F.coalesce("_same_day", "_other_day").alias(name)))
+
+
+def value_periods(snapshot: DataFrame, events: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The longest periods in which all of ``columns`` stay the same for a key.
+
+    Every insert or update sets them, a delete ends them, and the snapshot holds
+    until a key's first event.  Of events at the same time the last one counts.
+    ``valid_from`` is null for a period that began with the snapshot,
+    ``valid_to`` for one that still holds.
+    """
+    start = F.lit(-1 << 60)
+    state = lambda prefix, alive: F.struct(alive.alias("alive"), *(F.when(alive, F.col(f"{prefix}{c}")).alias(c) for c in columns))
+    first = snapshot.select(F.col(key).alias("key"), start.alias("at"), F.lit(0).cast("long").alias("offset"), F.lit(0).alias("partition"),
+                            state("", F.lit(True)).alias("state"))
+    then = events.select("key", F.col("ts_ms").alias("at"), "offset", "partition", state("image.", F.col("op") != "d").alias("state"))
+    states = (first.unionByName(then).where(F.col("key").isNotNull()).groupBy("key", "at")
+              .agg(F.max_by("state", F.struct("offset", "partition")).alias("state")))
+    changes = beside(states, "key", "at", F.col("state"), "before").where(~F.col("state").eqNullSafe(F.col("before")))
+    periods = beside(changes, "key", "at", F.col("at"), "next", later=True).where("state.alive")
+    return periods.select(F.col("key").alias(key), *(F.col(f"state.{c}") for c in columns),
+                          millis_to_utc_ntz(F.when(F.col("at") != start, F.col("at"))).alias("valid_from"),
+                          millis_to_utc_ntz("next").alias("valid_to"))

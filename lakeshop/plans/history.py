@@ -12,7 +12,7 @@ from ..operators import history as H
 from ..operators.changes import decode, for_table, table_events
 from ..session import new_run_dir
 from ..sources.snapshot import read_table, spread
-from ..tables import SHOP_ORDERS, STREAMED_TABLES, Table
+from ..tables import PRODUCTS, SHOP_ORDERS, STREAMED_TABLES, Table
 from .batch import _per_table
 from .changes import ordered_table, raw_changes, scd4_current, scd4_history
 
@@ -103,3 +103,9 @@ def rebuild_tables_from_log(spark: SparkSession, folder: str, out: str | None =
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which price and cost each product had, and from when to when."""
+    events = table_events(decode(spread(for_table(raw_changes(spark, folder), PRODUCTS)), [PRODUCTS]), PRODUCTS)
+    return H.value_periods(read_table(spark, folder, PRODUCTS.name), events, PRODUCTS.key, ["price", "cost"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ..tables import SHOP_ORDERS, STREAMED_TABLES
+from ..tables import PRODUCTS, SHOP_ORDERS, STREAMED_TABLES
 from . import changes_sql as C
 
 SALES_WITH_PRODUCT_HISTORY = f"""
@@ -75,3 +75,19 @@ SELECT i.order_item_id, i.order_id, i.product_id, p.seller_id, o.customer_id, p.
        CAST(i.quantity * p.price - i.quantity * p.cost AS DECIMAL(18,2)) AS profit, paid.created_at
 FROM ({C.MIRROR_ORDER_ITEMS}) i JOIN ({C.MIRROR_ORDERS}) o ON o.order_id = i.order_id
 JOIN paid ON paid.order_id = i.order_id JOIN ({C.MIRROR_PRODUCTS}) p ON p.product_id = i.product_id"""
+
+_PRICE, _COST = (C._typed("after", c) for c in PRODUCTS.columns if c.name in ("price", "cost"))
+
+PRODUCT_PRICE_HISTORY = C._WITH + f""",
+states AS (
+  SELECT product_id, NULL AS ts_ms, true AS alive, price, cost FROM products WHERE product_id IS NOT NULL
+  UNION ALL
+  SELECT entity_key, ts_ms, op <> 'd', CASE WHEN op <> 'd' THEN {_PRICE} END, CASE WHEN op <> 'd' THEN {_COST} END
+  FROM msgs WHERE status = 'ok' AND source_table = 'Products'
+  QUALIFY row_number() OVER (PARTITION BY entity_key, ts_ms ORDER BY "offset" DESC, "partition" DESC) = 1),
+compared AS (
+  SELECT *, lag((alive, price, cost)) OVER (PARTITION BY product_id ORDER BY ts_ms NULLS FIRST) AS before FROM states),
+changes AS (
+  SELECT *, lead(ts_ms) OVER (PARTITION BY product_id ORDER BY ts_ms NULLS FIRST) AS next
+  FROM compared WHERE (alive, price, cost) IS DISTINCT FROM before)
+SELECT product_id, price, cost, epoch_ms(ts_ms) AS valid_from, epoch_ms(next) AS valid_to FROM changes WHERE alive"""

@@ -192,3 +192,9 @@ def seller_ratings(spark: SparkSession, folder: str) -> DataFrame:
     records = spark.read.parquet(f"{folder.rstrip('/')}/landing_records.parquet").dropDuplicates(["file_name", "record_no"])
     reviews, _ = parse_records(records.where(source_of(F.col("file_name")) == REVIEWS.source), REVIEWS)
     return A.seller_ratings(reviews, _t(spark, folder, "products"))
+
+
+def category_revenue_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of monthly paid revenue."""
+    work_dir(spark)
+    return A.category_revenue_share(_sales(spark, folder))

@@ -286,3 +286,13 @@ c AS (SELECT customer_id, CAST(min(month) AS DATE) AS cohort_month, count(DISTIN
 SELECT cohort_month, count(*) AS customers, count(*) FILTER (WHERE n > 1) AS repeat_customers,
        count(*) FILTER (WHERE n > 1) / count(*) AS repeat_rate
 FROM c GROUP BY cohort_month"""
+
+CATEGORY_REVENUE_SHARE_BY_MONTH = _SALES + _CALENDAR + """,
+cats AS (SELECT DISTINCT category_id FROM sales WHERE month IS NOT NULL),
+monthly AS (SELECT category_id, CAST(month AS DATE) AS month, sum(revenue) AS revenue FROM sales GROUP BY 1, 2),
+filled AS (SELECT c.category_id, cal.month, CAST(coalesce(m.revenue, 0) AS DECIMAL(28,2)) AS revenue
+           FROM cats c CROSS JOIN cal
+           LEFT JOIN monthly m ON m.category_id IS NOT DISTINCT FROM c.category_id AND m.month = cal.month),
+totals AS (SELECT month, CAST(sum(revenue) AS DOUBLE) AS total FROM filled GROUP BY month)
+SELECT category_id, month, revenue, CASE WHEN total <> 0 THEN CAST(revenue AS DOUBLE) / total END AS share
+FROM filled JOIN totals USING (month)"""

@@ -13,7 +13,7 @@ from lakeshop.tables import SHOP_ORDERS
 from .oracle import assert_same
 
 
-@pytest.mark.parametrize("name", ["sales_with_product_history", "orders_version_diff", "order_lifecycle", "rebuild_tables_from_log"])
+@pytest.mark.parametrize("name", ["sales_with_product_history", "orders_version_diff", "order_lifecycle", "rebuild_tables_from_log", "product_price_history"])
 def test_matches_reference_sql(spark, sf0001, name):
     assert_same(getattr(history, name)(spark, sf0001), sf0001, getattr(history_sql, name.upper()))
 
@@ -64,3 +64,16 @@ def test_rebuilding_twice_gives_the_same_tables(spark, sf0001, scratch):
     assert rows() == rows()
     stored = spark.read.parquet(os.path.join(scratch, "shop_orders.parquet"))
     assert stored.columns == SHOP_ORDERS.column_names + ["last_event_time"] and stored.where(F.col("order_id").isNull()).count() == 0
+
+
+def test_price_periods_by_hand(spark):
+    day = 86_400_000
+    # Made up for the test: a price kept over several updates and days, a deletion, and two events at once.
+    rows = [(1, "u", day, 0, 5), (1, "u", day + 1, 1, 5), (1, "u", 3 * day, 2, 5), (1, "u", 3 * day + 7, 3, 8), (1, "d", 4 * day, 4, 8), (1, "c", 6 * day, 5, 8),
+            (1, "u", 7 * day, 6, 1), (1, "u", 7 * day, 7, 8), (2, "d", day, 0, None), (3, "c", day, 0, None), (None, "c", day, 0, 1)]
+    events = spark.createDataFrame([(k, op, at, o, 0, (p,)) for k, op, at, o, p in rows], "key long, op string, ts_ms long, offset long, partition int, image struct<price:int>")
+    snapshot = spark.createDataFrame([(1, 5), (2, 9), (4, 3)], "id long, price int")
+    at = lambda ms: dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+    found = sorted(map(tuple, H.value_periods(snapshot, events, "id", ["price"]).collect()), key=lambda r: (r[0], r[2] or at(0)))
+    assert found == [(1, 5, None, at(3 * day + 7)), (1, 8, at(3 * day + 7), at(4 * day)), (1, 8, at(6 * day), None),
+                     (2, 9, None, at(day)), (3, None, at(day), None), (4, 3, None, None)]
