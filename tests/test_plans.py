@@ -93,3 +93,8 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     assert registry["decoded_change_events"].__module__.endswith("streams")
     df = registry["top_sellers"](spark, sf0001)
     assert df.count() > 0
+
+
+def test_buyer_counts_hold_no_full_size_buffer_per_seller(spark, sf0001):
+    text = plan(warehouse.approx_distinct_buyers_per_seller(spark, sf0001))
+    assert "hll_sketch_agg" in text and "approx_count_distinct" not in text
