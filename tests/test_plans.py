@@ -98,3 +98,10 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
 def test_buyer_counts_hold_no_full_size_buffer_per_seller(spark, sf0001):
     text = plan(warehouse.approx_distinct_buyers_per_seller(spark, sf0001))
     assert "hll_sketch_agg" in text and "approx_count_distinct" not in text
+
+
+def test_sales_lines_are_dealt_by_order_before_they_are_multiplied(spark, sf0001):
+    tree = plan(warehouse.sales_performance(spark, sf0001))
+    assert "REPARTITION_BY_NUM" in tree
+    nodes = tree.split("\n\n")[0]
+    assert "Exchange" in nodes[nodes.index("Expand"):].splitlines()[1] or "Exchange" in nodes[nodes.index("Expand"):].splitlines()[2]
