@@ -12,7 +12,7 @@ from lakeshop.operators.scd import DIMENSIONS
 from lakeshop.plans import changes, streams
 from lakeshop.streaming import jobs as J
 from lakeshop.operators import apply as M
-from lakeshop.streaming.sinks import append_once
+from lakeshop.streaming.sinks import append_once, write_and_read
 from lakeshop.streaming.state import BucketedState
 
 
@@ -131,3 +131,23 @@ def test_merging_batch_by_batch_gives_the_replayed_table(spark, sf001, scratch):
     paths = J.StreamPaths(os.path.join(scratch, "run"))
     J.start_mirror(spark, _stream_of(spark, files), t, paths, snapshot=read_table(spark, sf001, t.name)).awaitTermination()
     assert _rows(J.current_rows(spark, paths)) == _rows(changes.ordered_table(spark, sf001, "shop_orders"))
+
+
+def test_reading_a_version_starts_no_job(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    state = BucketedState(spark, scratch)
+    state.merge(M.snapshot_states(rows, "id"), 0)
+    spark.sparkContext.setJobGroup("read a version", "")
+    try:
+        found = M.read_ordered(state.read())
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("read a version")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in found.collect()} == {(1, "a"), (2, "b")}
+
+
+def test_stored_rows_are_read_in_parts_that_fit_their_size(spark, scratch):
+    keys = spark.range(0, 100, 1, 4).select((F.col("id") % 50).alias("id")).distinct()
+    stored = write_and_read(keys, f"{scratch}/keys")
+    assert stored.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert stored.count() == 50
