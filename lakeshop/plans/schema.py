@@ -19,7 +19,7 @@ from ..functions.columns import instant_utc_date, millis_to_utc_ntz
 from ..operators import apply as M
 from ..operators.changes import decode, table_events, valid
 from ..session import new_run_dir
-from ..sources.snapshot import read_raw, read_table, spread
+from ..sources.snapshot import read_raw, read_table, spread_by_size
 from ..streaming.jobs import DRAIN, StreamPaths, run_together
 from ..streaming.sinks import append_once, read_log
 from ..streaming.state import BucketedState
@@ -87,7 +87,7 @@ class WideningMirrors:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; a replay leaves the same result."""
-        events = with_image_text(decode(spread(batch), list(STREAMED_TABLES.values()))).persist()
+        events = with_image_text(decode(spread_by_size(batch), list(STREAMED_TABLES.values()))).persist()
         try:
             named = events.withColumn("fields", F.json_object_keys("image_text"))
             # Names of tables and fields reach the driver, never values.

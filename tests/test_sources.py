@@ -115,3 +115,13 @@ def test_work_folder_comes_from_the_session(spark):
     assert folder == (named or spark.sparkContext.getCheckpointDir()).rstrip("/")
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(folder + "/job/") and b.startswith(folder + "/job/")
+
+
+def test_messages_are_cut_into_parts_by_size(spark):
+    from lakeshop.sources.snapshot import spread_by_size
+    # 100 made-up messages of 1000 bytes.
+    messages = spark.range(100).select(F.repeat(F.lit("x"), 1000).cast("binary").alias("value")).coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_by_size(messages).rdd.getNumPartitions() == cores
+    assert spread_by_size(messages, part_bytes=5000).rdd.getNumPartitions() == 20
+    assert spread_by_size(messages, part_bytes=5000).count() == 100
