@@ -125,3 +125,13 @@ def test_messages_are_cut_into_parts_by_size(spark):
     assert spread_by_size(messages).rdd.getNumPartitions() == cores
     assert spread_by_size(messages, part_bytes=5000).rdd.getNumPartitions() == 20
     assert spread_by_size(messages, part_bytes=5000).count() == 100
+
+
+def test_messages_are_spread_when_few_partitions_hold_them(spark):
+    from lakeshop.sources.snapshot import spread_by_size
+    # 100 made-up messages in the first of 40 partitions.
+    messages = (spark.range(0, 4000, 1, 40).where(F.col("id") < 100)
+                .select(F.repeat(F.lit("x"), 1000).cast("binary").alias("value")))
+    held = [r["count"] for r in spread_by_size(messages).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 100
+    assert max(held) <= 2 * 100 / spark.sparkContext.defaultParallelism
