@@ -84,6 +84,16 @@ def test_replayed_batch_writes_nothing_twice(spark, scratch):
     assert stored.where(F.col("batch_id") == 1).count() == 0
 
 
+def test_a_task_writes_no_more_of_a_log_for_a_larger_batch(spark, scratch):
+    # Made-up rows of two days, each delivered twice.
+    rows = (spark.range(0, 8000, 1, 4).select((F.col("id") % 4000).alias("id"))
+            .withColumn("day", F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") % 2).cast("int"))))
+    append_once(rows, f"{scratch}/log", ["id"], "day", 0, part_rows=200)
+    held = [r["count"] for r in spark.read.parquet(f"{scratch}/log").groupBy(F.input_file_name()).count().collect()]
+    assert sum(held) == 4000
+    assert max(held) <= 300
+
+
 def _changes(spark, rows):
     """Change states of made-up events (key, op, time, value)."""
     events = spark.createDataFrame(rows, "key long, op string, ts_ms long, v long")
